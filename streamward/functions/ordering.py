@@ -54,3 +54,29 @@ def top_n(df: DataFrame, n: int, order: list[Column], rank_name: str = "rank") -
     """
     head = df.orderBy(*order).limit(n)
     return head.withColumn(rank_name, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def with_neighbour(df: DataFrame, keys: list[str], ts_col: str, value_col: str,
+                   out_col: str, direction: str = "previous",
+                   chunk_seconds: int = 86_400) -> DataFrame:
+    """Attach the ``value_col`` of each row's previous (or next) row within ``keys`` by ``ts_col``.
+
+    A plain ``lag`` over ``partitionBy(keys)`` puts a whole key into one task.
+    Here the order is cut into time chunks: the lag runs inside each
+    (key, chunk), and the first row of a chunk takes the last row of the
+    nearest earlier non-empty chunk, found with a window over one summary row
+    per (key, chunk). A key with many rows is therefore spread over many tasks.
+    ``ts_col`` must be unique within a key.
+    """
+    sign = 1 if direction == "previous" else -1
+    step = chunk_seconds * 1_000_000
+    d = df.withColumn("_o", F.unix_micros(F.col(ts_col)) * F.lit(sign)) \
+          .withColumn("_chunk", F.floor(F.col("_o") / F.lit(step)).cast("long"))
+    inner = Window.partitionBy(*keys, "_chunk").orderBy("_o")
+    d = d.withColumn("_near", F.lag(F.col(value_col)).over(inner))
+    last = d.groupBy(*keys, "_chunk").agg(F.max_by(F.col(value_col), F.col("_o")).alias("_last"))
+    across = Window.partitionBy(*keys).orderBy("_chunk")
+    carry = last.select(*keys, "_chunk", F.lag("_last").over(across).alias("_carry"))
+    out = d.join(carry, keys + ["_chunk"], "left").withColumn(
+        out_col, F.coalesce(F.col("_near"), F.col("_carry")))
+    return out.drop("_o", "_chunk", "_near", "_carry")

@@ -251,14 +251,6 @@ def _result_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 EMULATOR_DEVICE = "dv-emu-000001"
 
 
-def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Children left behind when one device's raw rows are deleted without cascade."""
-    t = _result_tables(spark, data_dir)
-    gone = t["scored"].where(F.col("device_id") == EMULATOR_DEVICE).select("transaction_id")
-    raw = t["raw_archive"].join(gone, "transaction_id", "left_anti")
-    return U.orphan_rows({"predictions": t["predictions"], "rule_log": t["rule_log"]}, raw)
-
-
 def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete one device's transactions with their predictions and rule hits."""
     t = _result_tables(spark, data_dir)
@@ -293,31 +285,63 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Incremental tables
-
-
-MERGE_SPLIT = "2026-03-16 00:00:00"
-
-
-def _two_batches(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    s = scored(spark, data_dir).withColumn("processed_at", F.col("msg_ts")).persist()
-    split = F.to_timestamp(F.lit(MERGE_SPLIT))
-    return [s.where(F.col("msg_ts") < split), s.where(F.col("msg_ts") >= split)]
+# Streams
 
 
-def user_profile_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge two batches into a stored profile table, each batch delivered twice."""
-    store = U.ProfileStore(spark, work_folder(spark, "profiles"))
-    for i, batch in enumerate(_two_batches(spark, data_dir)):
-        store.merge(batch, f"batch-{i}")
-        store.merge(batch, f"batch-{i}")
-    return store.read()
-
-
-def daily_statistics_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    store = U.DailyStatsStore(spark, work_folder(spark, "daily-stats"))
-    for i, batch in enumerate(_two_batches(spark, data_dir)):
-        store.merge(batch, f"batch-{i}")
-        store.merge(batch, f"batch-{i}")
-    return store.read()
-
+def run_fraud_stream(spark: SparkSession, data_dir: str, root: str | None = None,
+                     max_files_per_trigger: int | None = None, source: str | None = None):
+    """Run the scoring stream over the stored topic; returns its sinks."""
+    from streamward.streaming.common import read_file_stream, run_available
+    from streamward.streaming.fraud import FraudSinks, start_fraud_stream
+    from streamward.sources.tables import table_path
+    use_utc(spark)
+    root = root or work_folder(spark, "fraud-stream")
+    schema = messages(spark, data_dir).schema
+    stream = read_file_stream(spark, source or table_path(data_dir, "txn_messages"), schema,
+                              max_files_per_trigger)
+    sinks = FraudSinks(root)
+    q = start_fraud_stream(stream, model(spark, data_dir), rules(spark, data_dir), sinks,
+                           f"{root}/checkpoint")
+    run_available(q)
+    return sinks
+
+
+def fraud_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stream's predictions table after consuming the whole topic."""
+    sinks = run_fraud_stream(spark, data_dir)
+    return spark.read.parquet(sinks.path("predictions")).select(*T.PREDICTION_COLUMNS)
+
+
+def batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from streamward.streaming.fraud import batch_counts as counts
+    return counts(spark, run_fraud_stream(spark, data_dir))
+
+
+def live_fraud_per_minute(spark: SparkSession, data_dir: str, delay: str = "2 minutes"
+                          ) -> DataFrame:
+    from streamward.sources.tables import table_path
+    from streamward.streaming import live
+    from streamward.streaming.common import read_file_stream, run_available
+    from streamward.streaming.fraud import live_fraud_counts
+    use_utc(spark)
+    root = work_folder(spark, "live-fraud")
+    stream = read_file_stream(spark, table_path(data_dir, "txn_messages"),
+                              messages(spark, data_dir).schema)
+    agg = live_fraud_counts(stream, model(spark, data_dir), delay)
+    run_available(live.start_updates(agg, f"{root}/updates", f"{root}/checkpoint"))
+    cur = live.current_values(spark, f"{root}/updates", [])
+    return cur.select(F.col("window_start").alias("minute"), "frauds")
+
+
+def jdbc_result_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the result tables to an embedded database and read predictions back.
+
+    The embedded Derby database lives in this process only; production runs
+    point the same calls at a PostgreSQL or ClickHouse URL.
+    """
+    from streamward.sources import jdbc
+    t = _result_tables(spark, data_dir)
+    url = jdbc.derby_url(work_folder(spark, "jdbc"))
+    for name in ["raw_archive", "predictions", "rule_log", "alerts", "feature_store"]:
+        jdbc.write_table(t[name], url, f"fraud_{name}")
+    return jdbc.read_table(spark, url, "fraud_predictions")
