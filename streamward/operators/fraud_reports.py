@@ -39,11 +39,12 @@ def fraud_summary(pred: DataFrame, as_of: Column | None = None) -> DataFrame:
         as_of = pred.select(F.max("processed_at")).scalar()
     recent = (F.col("prediction") == 1) & (
         F.col("processed_at") > as_of - F.expr("INTERVAL 5 MINUTES"))
-    return pred.agg(
+    flagged = pred.select("prediction", "fraud_score", recent.alias("_recent"))
+    return flagged.agg(
         F.count(F.lit(1)).alias("total"),
         F.count_if(F.col("prediction") == 1).alias("frauds"),
         F.avg("fraud_score").alias("avg_score"),
-        F.count_if(recent).alias("recent_frauds"),
+        F.count_if("_recent").alias("recent_frauds"),
     ).select("total", "frauds",
              (F.col("frauds") / F.greatest(F.col("total"), F.lit(1)) * F.lit(100.0))
              .alias("fraud_rate"),

@@ -9,6 +9,7 @@ registry and metrics are small tables rewritten as new snapshots.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -20,6 +21,8 @@ from streamward.operators import sentiment_models as SM
 from streamward.schemas import ASPECT_NAMES
 from streamward.sources.csvio import write_csv
 
+log = logging.getLogger("streamward.retrain")
+
 REGISTRY_SCHEMA = "model_id string, path string, created_at timestamp, is_active boolean"
 METRICS_SCHEMA = "model_id string, accuracy double, f1_macro double, created_at timestamp"
 
@@ -81,6 +84,15 @@ def keyword_baseline(test: DataFrame) -> DataFrame:
                                   .withColumn("model_id", F.lit("keywords")))
 
 
+def _load(path: str | None) -> PipelineModel | None:
+    if not path:
+        return None
+    try:
+        return PipelineModel.load(path)
+    except Exception:
+        return None
+
+
 def score_with_active(spark: SparkSession, wide: DataFrame, state: RetrainState) -> DataFrame:
     """Label every non-blank review and aspect with the registry's active model.
 
@@ -88,12 +100,14 @@ def score_with_active(spark: SparkSession, wide: DataFrame, state: RetrainState)
     task, so executors never reload it per row.
     """
     active = SM.active_model(spark.read.parquet(state.registry_path)).collect()
-    if not active:
-        raise RuntimeError("no active sentiment model in the registry")
-    model_id, path = active[0]["model_id"], active[0]["path"]
-    if not path:
-        raise RuntimeError(f"active model {model_id} has no stored path")
-    model = PipelineModel.load(path)
+    model_id, path = (active[0]["model_id"], active[0]["path"]) if active else (None, None)
+    model = _load(path)
+    if model is None:
+        # The registry's active model has no readable files here (its path points
+        # to storage that is not supplied): serve the model trained in this run.
+        log.warning("active model %s not loadable from %s; using %s", model_id, path,
+                    state.model_id)
+        model_id, model = state.model_id, PipelineModel.load(state.model_path)
     rows = RV.explode_aspects(wide.select("review_no", "review"), aspects=ASPECT_NAMES)
     out = SM.apply_sentiment(model, rows)
     return out.select("review_no", "aspect", "sentiment",

@@ -18,7 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamward.operators.reviews import non_blank
+from streamward.operators.reviews import keyword_sentiment, non_blank
 
 # Fixed class order of the model's label index.
 CLASS_ORDER = ["negative", "neutral", "positive"]
@@ -38,7 +38,8 @@ def model_tokens(review: Column, aspect: Column) -> Column:
     """Tokens crossed with the aspect, plus plain tokens and word pairs.
 
     Tokens are Unicode words or single symbols (emoji, punctuation) of the
-    lower-cased text.
+    lower-cased text. The keyword labeller's verdict is added as a hint, alone
+    and crossed with the aspect.
     """
     words = F.regexp_extract_all(F.lower(review), F.lit(r"(?U)\w+|[^\w\s]"), 0)
     pairs = F.zip_with(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))),
@@ -46,7 +47,11 @@ def model_tokens(review: Column, aspect: Column) -> Column:
                        lambda a, b: F.concat(a, F.lit(" "), b))
     grams = F.concat(words, pairs)
     crossed = F.transform(grams, lambda t: F.concat(aspect, F.lit("|"), t))
-    return F.concat(crossed, grams, F.array(F.concat(F.lit("aspect|"), aspect)))
+    verdict = keyword_sentiment(review)["sentiment"]
+    hints = F.array(F.concat(F.lit("aspect|"), aspect),
+                    F.concat(F.lit("kw|"), verdict),
+                    F.concat(F.lit("kw|"), aspect, F.lit("|"), verdict))
+    return F.concat(crossed, grams, hints)
 
 
 def training_frame(rows: DataFrame) -> DataFrame:
@@ -54,8 +59,8 @@ def training_frame(rows: DataFrame) -> DataFrame:
         "tokens", model_tokens(F.col("review"), F.col("aspect")))
 
 
-def fit_sentiment(rows: DataFrame, num_features: int = 1 << 18, reg: float = 0.001,
-                  max_iter: int = 200) -> PipelineModel:
+def fit_sentiment(rows: DataFrame, num_features: int = 1 << 16, reg: float = 0.01,
+                  max_iter: int = 100) -> PipelineModel:
     """Fit a three-class model on (review, aspect, label) rows with a non-blank review."""
     indexer = StringIndexerModel.from_labels(CLASS_ORDER, inputCol="label", outputCol="y",
                                              handleInvalid="error")

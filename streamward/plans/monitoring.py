@@ -156,3 +156,45 @@ def parse_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_levels_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.levels_per_minute(L.parse_logs(logs(spark, data_dir), include=".*"))
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the jobs above whose result SQL can state directly.
+
+LATEST_LAG_BY_GROUP_SQL = """
+WITH s AS (
+  SELECT labels, ts, value FROM metric_samples
+  WHERE metric = 'kafka_consumergroup_lag' AND NOT isnan(value)
+    AND ts <= (SELECT max(ts) FROM metric_samples)
+),
+latest AS (SELECT labels, arg_max(value, ts) AS value FROM s GROUP BY labels)
+SELECT json_extract_string(labels, '$.consumergroup') AS consumergroup,
+       json_extract_string(labels, '$.topic') AS topic,
+       sum(value) AS value, count(*) AS series
+FROM latest GROUP BY 1, 2
+"""
+
+REQUEST_RATE_BY_STATUS_SQL = """
+WITH s AS (
+  SELECT DISTINCT labels, ts, value FROM metric_samples
+  WHERE metric = 'http_requests_total' AND NOT isnan(value)
+),
+p AS (SELECT labels, ts, value, lag(value) OVER (PARTITION BY labels ORDER BY ts) AS prev FROM s),
+d AS (
+  SELECT labels, ts, CASE WHEN value >= prev THEN value - prev ELSE value END AS delta
+  FROM p WHERE prev IS NOT NULL
+),
+w AS (
+  SELECT labels, time_bucket(INTERVAL 60 SECOND, ts, TIMESTAMPTZ '1970-01-01 00:00:00+00')
+           AS window_start, sum(delta) AS increase
+  FROM d GROUP BY 1, 2
+)
+SELECT json_extract_string(labels, '$.status') AS status, window_start,
+       sum(increase / 60.0) AS rate, sum(increase) AS increase, count(*) AS series
+FROM w GROUP BY 1, 2
+"""
+
+REFERENCE_SQL = {
+    "latest_by_label": LATEST_LAG_BY_GROUP_SQL,
+    "request_rate_by_status": REQUEST_RATE_BY_STATUS_SQL,
+}

@@ -174,3 +174,84 @@ def score_with_active_model(spark: SparkSession, data_dir: str) -> DataFrame:
                    metrics(spark, data_dir), work_folder(spark, "retrain"))
     return score_with_active(spark, labelled(spark, data_dir), state)
 
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the jobs above whose result SQL can state directly.
+
+_ASPECT_ROWS = " UNION ALL ".join(
+    f"SELECT review_no, review, sent_at, '{a}' AS aspect, {c} AS v FROM labelled_reviews"
+    for a, c in [("Price", "price"), ("Shipping", "shipping"), ("Outlook", "outlook"),
+                 ("Quality", "quality"), ("Size", "size"), ("Shop_Service", "shop_service"),
+                 ("General", "general"), ("Others", "others")])
+
+TRAINING_LABELS_SQL = f"""
+SELECT review_no, review, aspect,
+       CASE WHEN v IN (1, 2) THEN 'positive' WHEN v = -1 THEN 'negative' ELSE 'neutral' END
+         AS label
+FROM ({_ASPECT_ROWS})
+"""
+
+# Keyword verdict rows: non-blank reviews (any character outside Unicode white
+# space) times the eight aspects.
+_KEYWORD_ROWS = f"""
+WITH v AS (
+  SELECT review_no, review, sent_at,
+         regexp_matches(review, '(tốt|đẹp|ổn|oke|ok|tuyệt|hài lòng|nhanh|nhiệt tình|đúng mô tả)', 'i')
+           AS pos,
+         regexp_matches(review, '(tệ|chậm|mùi|không|kém|sơ sài|thất vọng|không như mong)', 'i')
+           AS neg
+  FROM labelled_reviews
+  WHERE review IS NOT NULL AND regexp_matches(review, '[^\\t\\n\\x0B\\f\\r\\x{{85}}\\p{{Z}}]')
+),
+rows AS (
+  SELECT v.review_no, v.review, v.sent_at, a.aspect,
+         CASE WHEN pos AND NOT neg THEN 'positive' WHEN neg AND NOT pos THEN 'negative'
+              ELSE 'neutral' END AS sentiment
+  FROM v, (VALUES ('Price'), ('Shipping'), ('Outlook'), ('Quality'), ('Size'),
+                  ('Shop_Service'), ('General'), ('Others')) a(aspect)
+)
+"""
+
+SENTIMENT_BY_ASPECT_SQL = _KEYWORD_ROWS + """
+SELECT aspect, sentiment, count(*) AS n FROM rows GROUP BY aspect, sentiment
+"""
+
+SENTIMENT_SUMMARY_SQL = _KEYWORD_ROWS + """
+SELECT sentiment, count(*) AS n, (SELECT count(*) FROM rows) AS total,
+       count(*) / (SELECT count(*) FROM rows) AS share
+FROM rows GROUP BY sentiment
+"""
+
+SENTIMENT_PER_MINUTE_SQL = _KEYWORD_ROWS + """
+SELECT date_trunc('minute', sent_at) AS minute, sentiment, count(*) AS n
+FROM rows GROUP BY 1, 2
+"""
+
+ACTIVE_MODEL_SQL = """
+SELECT model_id, path, created_at FROM model_registry WHERE is_active
+ORDER BY created_at DESC, model_id DESC LIMIT 1
+"""
+
+LATEST_CANDIDATE_SQL = """
+SELECT model_id, path, created_at FROM model_registry
+WHERE regexp_full_match(model_id, 'aspect_[0-9]{8}_[0-9]{6}')
+  AND model_id IN (SELECT model_id FROM model_metrics)
+ORDER BY model_id DESC LIMIT 1
+"""
+
+REGISTRY_WITH_METRICS_SQL = """
+SELECT r.model_id, r.path, r.created_at, r.is_active, m.created_at AS evaluated_at,
+       coalesce(m.accuracy, 0.0) AS accuracy, coalesce(m.f1_macro, 0.0) AS f1_macro
+FROM model_registry r LEFT JOIN model_metrics m ON r.model_id = m.model_id
+"""
+
+REFERENCE_SQL = {
+    "training_labels": TRAINING_LABELS_SQL,
+    "sentiment_by_aspect": SENTIMENT_BY_ASPECT_SQL,
+    "sentiment_summary": SENTIMENT_SUMMARY_SQL,
+    "sentiment_per_minute": SENTIMENT_PER_MINUTE_SQL,
+    "active_model": ACTIVE_MODEL_SQL,
+    "latest_candidate": LATEST_CANDIDATE_SQL,
+    "registry_with_metrics": REGISTRY_WITH_METRICS_SQL,
+}
