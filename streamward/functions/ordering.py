@@ -1,48 +1,52 @@
 """Order-dependent helpers that never pull a whole table into one task.
 
-``with_position`` numbers rows 0, 1, 2... in a total order. A window without a
-partition key would do the same in a single task; instead the rows are range
-partitioned on the order keys, numbered inside each partition, and shifted by
-the row counts of the partitions before them. Only one number per Spark
-partition reaches the driver, so the step holds at any data size.
+``with_position`` numbers rows 0, 1, 2... in (group, offset) order. A window
+without a partition key would do that in a single task. Instead the offsets
+are cut into fixed-width buckets: rows are numbered inside each bucket, and
+each bucket is shifted by the row counts of the buckets before it. The bucket
+width comes from the offset span, so the bucket table stays under a fixed
+size and is safe to broadcast; every step is deterministic, so a retried task
+recomputes the same numbers.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def _partitions(df: DataFrame, n: int | None) -> int:
-    if n:
-        return n
-    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")), 1)
+# Upper bound on the number of offset buckets (rows of the broadcast table).
+MAX_BUCKETS = 1 << 16
+# Upper bound on the number of groups (for messages: topic partitions).
+MAX_GROUPS = 100_000
 
 
 def with_position(df: DataFrame, order: list[str], name: str = "position",
-                  partitions: int | None = None) -> DataFrame:
-    """Add a 0-based position of each row in ascending ``order``.
+                  max_buckets: int = MAX_BUCKETS) -> DataFrame:
+    """Add a 0-based position of each row in ascending ``order`` = [group, offset].
 
-    The order keys must be unique per row (for messages: partition, offset).
+    ``offset`` must be an integer column, unique within its group (for
+    messages: partition and offset).
     """
-    n = _partitions(df, partitions)
-    ranged = (df.repartitionByRange(n, *[F.col(c) for c in order])
-                .sortWithinPartitions(*order)
-                .withColumn("_pid", F.spark_partition_id())
-                .withColumn("_mid", F.monotonically_increasing_id()))
-    # monotonically_increasing_id puts the partition id in the upper 31 bits and
-    # the row index within the partition in the lower 33 bits.
-    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
-    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    starts = counts.select(
-        "_pid",
-        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_start"))
-    # One row per Spark partition: bounded by the partition count, not the data.
-    starts = starts.fillna(0, subset=["_start"])
-    out = ranged.join(F.broadcast(starts), "_pid").withColumn(
-        name, (F.col("_start") + local).cast("long"))
-    return out.drop("_pid", "_mid", "_start")
+    group, offset = order
+    spans = (df.groupBy(group).agg(F.min(offset).alias("lo"), F.max(offset).alias("hi"))
+               .limit(MAX_GROUPS + 1).collect())
+    if len(spans) > MAX_GROUPS:
+        raise ValueError(f"more than {MAX_GROUPS} groups to number")
+    span = sum(int(r["hi"]) - int(r["lo"]) + 1 for r in spans if r["lo"] is not None)
+    width = max(1, math.ceil(span / max_buckets))
+    keyed = df.withColumn("_bucket", F.floor(F.col(offset) / F.lit(width)).cast("long"))
+    counts = keyed.groupBy(group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per non-empty bucket: at most max_buckets plus one per group.
+    before = Window.orderBy(group, "_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(group, "_bucket",
+                           F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    inner = Window.partitionBy(group, "_bucket").orderBy(offset)
+    numbered = keyed.withColumn("_rn", F.row_number().over(inner))
+    out = numbered.join(F.broadcast(starts), [group, "_bucket"]).withColumn(
+        name, (F.col("_start") + F.col("_rn") - 1).cast("long"))
+    return out.drop("_bucket", "_rn", "_start")
 
 
 def top_n(df: DataFrame, n: int, order: list[Column], rank_name: str = "rank") -> DataFrame:

@@ -59,16 +59,32 @@ def training_frame(rows: DataFrame) -> DataFrame:
         "tokens", model_tokens(F.col("review"), F.col("aspect")))
 
 
+def class_weights(rows: DataFrame, power: float = 0.5) -> dict[str, float]:
+    """Per-class weights ``(total / (classes * count)) ** power`` (three rows reach the driver).
+
+    Labels are mostly neutral; a partial rebalancing raises macro F1 without
+    giving up much accuracy.
+    """
+    counts = {r["label"]: r["n"] for r in
+              rows.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
+    total = sum(counts.values())
+    return {k: (total / (len(counts) * v)) ** power for k, v in counts.items()}
+
+
 def fit_sentiment(rows: DataFrame, num_features: int = 1 << 16, reg: float = 0.01,
-                  max_iter: int = 100) -> PipelineModel:
+                  max_iter: int = 100, balance: float = 0.5) -> PipelineModel:
     """Fit a three-class model on (review, aspect, label) rows with a non-blank review."""
+    frame = training_frame(rows)
+    weights = class_weights(frame, balance)
+    wmap = F.create_map(*[x for k, v in weights.items() for x in (F.lit(k), F.lit(v))])
+    frame = frame.withColumn("_w", F.coalesce(wmap[F.col("label")], F.lit(1.0)))
     indexer = StringIndexerModel.from_labels(CLASS_ORDER, inputCol="label", outputCol="y",
                                              handleInvalid="error")
     tf = HashingTF(inputCol="tokens", outputCol="features", numFeatures=num_features)
-    lr = LogisticRegression(featuresCol="features", labelCol="y", family="multinomial",
-                            regParam=reg, maxIter=max_iter, tol=1e-7)
+    lr = LogisticRegression(featuresCol="features", labelCol="y", weightCol="_w",
+                            family="multinomial", regParam=reg, maxIter=max_iter)
     back = IndexToString(inputCol="prediction", outputCol="predicted", labels=CLASS_ORDER)
-    return Pipeline(stages=[indexer, tf, lr, back]).fit(training_frame(rows))
+    return Pipeline(stages=[indexer, tf, lr, back]).fit(frame)
 
 
 def apply_sentiment(model: PipelineModel, rows: DataFrame) -> DataFrame:

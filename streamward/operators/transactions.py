@@ -2,8 +2,8 @@
 
 Every step is a column expression or a narrow transform over the decoded
 messages, so one scan of the topic feeds all result tables. The only shuffles
-are the replay removal (keyed by topic, partition and offset) and the range
-partitioning that numbers messages for their ids.
+are the replay removal (keyed by topic, partition and offset) and the bucketed
+numbering of messages for their ids.
 """
 
 from __future__ import annotations
@@ -73,10 +73,9 @@ def transaction_id(batch_id: Column | int, position: Column) -> Column:
         position.cast("string"))
 
 
-def with_transaction_ids(decoded: DataFrame, batch_id: Column | int = 0,
-                         partitions: int | None = None) -> DataFrame:
+def with_transaction_ids(decoded: DataFrame, batch_id: Column | int = 0) -> DataFrame:
     """Number accepted messages by (partition, offset) and attach their ids."""
-    numbered = with_position(decoded, ["partition", "offset"], "position", partitions)
+    numbered = with_position(decoded, ["partition", "offset"], "position")
     return numbered.withColumn("transaction_id", transaction_id(batch_id, F.col("position")))
 
 
@@ -217,13 +216,12 @@ def json_id_list(ids: Column) -> Column:
 
 
 def score_transactions(decoded: DataFrame, model: ScoreModel, rules: list[Rule],
-                       batch_id: Column | int = 0, partitions: int | None = None,
-                       ids: bool = True) -> DataFrame:
+                       batch_id: Column | int = 0, ids: bool = True) -> DataFrame:
     """Decoded messages with transaction_id, fraud_score, prediction and rule hits.
 
     All decoded fields are kept so every result table is a projection of this one.
     """
-    df = with_transaction_ids(decoded, batch_id, partitions) if ids else decoded
+    df = with_transaction_ids(decoded, batch_id) if ids else decoded
     return (df.withColumn("fraud_score", fraud_score(model))
               .withColumn("prediction", (F.col("fraud_score") > F.lit(0.5)).cast("int"))
               .withColumn("model_version", F.lit(model.version))

@@ -11,7 +11,7 @@ def test_positions_follow_the_order_across_partitions(spark):
     rows = [(p, o) for p in range(5) for o in rnd.sample(range(10_000), 300)]
     rnd.shuffle(rows)
     df = spark.createDataFrame(rows, "partition int, offset bigint").repartition(7)
-    got = with_position(df, ["partition", "offset"], partitions=6).collect()
+    got = with_position(df, ["partition", "offset"], max_buckets=16).collect()
     got.sort(key=lambda r: r["position"])
     assert [(r["partition"], r["offset"]) for r in got] == sorted(rows)
     assert [r["position"] for r in got] == list(range(len(rows)))
