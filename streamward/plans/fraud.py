@@ -59,11 +59,18 @@ def predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 # Decoding, rules and scoring
 
 
+# Leading columns of the decoded table; the other feature fields follow in message order.
+DECODED_HEAD = ["partition", "offset", "msg_ts", "fraud_bool", "income", "velocity_24h",
+                "payment_type", "credit_risk_score", "foreign_request", "month", "source_id",
+                "user_id", "device_id", "event_time", "event_ts"]
+
+
 def decode_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted messages, typed; rejected ones are written to a quarantine folder."""
     rejects_dir = work_folder(spark, "txn-rejects")
     T.transaction_rejects(messages(spark, data_dir)).write.parquet(rejects_dir)
-    return decoded(spark, data_dir)
+    d = decoded(spark, data_dir)
+    return d.select(*DECODED_HEAD, *[c for c in d.columns if c not in DECODED_HEAD])
 
 
 def transaction_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
