@@ -22,31 +22,50 @@ MAX_BUCKETS = 1 << 16
 MAX_GROUPS = 100_000
 
 
-def with_position(df: DataFrame, order: list[str], name: str = "position",
-                  max_buckets: int = MAX_BUCKETS) -> DataFrame:
-    """Add a 0-based position of each row in ascending ``order`` = [group, offset].
+BUCKET = "_bucket"
 
-    ``offset`` must be an integer column, unique within its group (for
-    messages: partition and offset).
+
+def bucket_width(df: DataFrame, group: str, offset: str, max_buckets: int = MAX_BUCKETS) -> int:
+    """Offset bucket width that keeps the number of (group, bucket) pairs bounded.
+
+    Reads only the two key columns (a cheap scan, or the input's own small
+    min/max per group); one row per group reaches the driver.
     """
-    group, offset = order
     spans = (df.groupBy(group).agg(F.min(offset).alias("lo"), F.max(offset).alias("hi"))
                .limit(MAX_GROUPS + 1).collect())
     if len(spans) > MAX_GROUPS:
         raise ValueError(f"more than {MAX_GROUPS} groups to number")
     span = sum(int(r["hi"]) - int(r["lo"]) + 1 for r in spans if r["lo"] is not None)
-    width = max(1, math.ceil(span / max_buckets))
-    keyed = df.withColumn("_bucket", F.floor(F.col(offset) / F.lit(width)).cast("long"))
-    counts = keyed.groupBy(group, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    return max(1, math.ceil(span / max_buckets))
+
+
+def with_bucket(df: DataFrame, offset: str, width: int) -> DataFrame:
+    return df.withColumn(BUCKET, F.floor(F.col(offset) / F.lit(width)).cast("long"))
+
+
+def with_position(df: DataFrame, order: list[str], name: str = "position",
+                  max_buckets: int = MAX_BUCKETS) -> DataFrame:
+    """Add a 0-based position of each row in ascending ``order`` = [group, offset].
+
+    ``offset`` must be an integer column, unique within its group (for
+    messages: partition and offset). When ``df`` already carries a bucket
+    column (and is hash partitioned on group and bucket, as replay removal
+    leaves it), numbering adds no shuffle of the rows: the per-bucket window
+    and the per-bucket counts both reuse that partitioning.
+    """
+    group, offset = order
+    keyed = df if BUCKET in df.columns else with_bucket(
+        df, offset, bucket_width(df, group, offset, max_buckets))
+    inner = Window.partitionBy(group, BUCKET).orderBy(offset)
+    numbered = keyed.withColumn("_rn", F.row_number().over(inner))
+    counts = numbered.groupBy(group, BUCKET).agg(F.max("_rn").alias("_n"))
     # One row per non-empty bucket: at most max_buckets plus one per group.
-    before = Window.orderBy(group, "_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select(group, "_bucket",
+    before = Window.orderBy(group, BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(group, BUCKET,
                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
-    inner = Window.partitionBy(group, "_bucket").orderBy(offset)
-    numbered = keyed.withColumn("_rn", F.row_number().over(inner))
-    out = numbered.join(F.broadcast(starts), [group, "_bucket"]).withColumn(
+    out = numbered.join(F.broadcast(starts), [group, BUCKET]).withColumn(
         name, (F.col("_start") + F.col("_rn") - 1).cast("long"))
-    return out.drop("_bucket", "_rn", "_start")
+    return out.drop(BUCKET, "_rn", "_start")
 
 
 def top_n(df: DataFrame, n: int, order: list[Column], rank_name: str = "rank") -> DataFrame:

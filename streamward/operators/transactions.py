@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamward.functions import jsonfields
-from streamward.functions.ordering import with_position
+from streamward.functions.ordering import BUCKET, with_bucket, with_position
 from streamward.functions.timecols import from_epoch_seconds
-from streamward.schemas import (MESSAGE_KEY, TXN_FIELD_NAMES, TXN_FIELD_TYPES, TXN_FIELDS)
+from streamward.schemas import TXN_FIELD_NAMES, TXN_FIELD_TYPES, TXN_FIELDS
 from streamward.sources.rules import Comparison, Rule
 from streamward.sources.scoremodel import ScoreModel
 
@@ -27,9 +27,19 @@ PREDICTION_COLUMNS = ["partition", "offset", "transaction_id", "prediction", "fr
 # Decoding
 
 
-def drop_replays(messages: DataFrame) -> DataFrame:
-    """One row per delivered (topic, partition, offset); replays are exact copies."""
-    return messages.dropDuplicates(MESSAGE_KEY)
+def drop_replays(messages: DataFrame, width: int | None = None) -> DataFrame:
+    """One row per delivered (topic, partition, offset).
+
+    A replay repeats an earlier row exactly, so removing whole-row copies is
+    removing repeated keys; it runs as a hash aggregation with no sort. With a
+    bucket ``width`` the rows are hash partitioned on (partition, offset
+    bucket), which the copy removal and the later numbering of messages both
+    reuse, so the topic is shuffled once.
+    """
+    if width is None:
+        return messages.distinct()
+    keyed = with_bucket(messages, "offset", width)
+    return keyed.repartition(F.col("partition"), F.col(BUCKET)).distinct()
 
 
 def parse_messages(messages: DataFrame, fields: list[tuple[str, str]]) -> DataFrame:
@@ -38,16 +48,19 @@ def parse_messages(messages: DataFrame, fields: list[tuple[str, str]]) -> DataFr
     return parsed.withColumn("_ok", jsonfields.is_object(F.col("_j")))
 
 
-def decode_transactions(messages: DataFrame, dedupe: bool = True) -> DataFrame:
+def decode_transactions(messages: DataFrame, dedupe: bool = True,
+                        width: int | None = None) -> DataFrame:
     """Accepted transaction messages as typed columns.
 
     Columns: partition, offset, msg_ts, the 36 message fields, event_ts (event
-    time, or broker time when the event time is null).
+    time, or broker time when the event time is null). With a bucket
+    ``width`` the offset bucket column is kept for numbering.
     """
-    m = drop_replays(messages) if dedupe else messages
+    m = drop_replays(messages, width) if dedupe else messages
     parsed = parse_messages(m, TXN_FIELDS).where("_ok")
+    keep = [BUCKET] if BUCKET in m.columns else []
     typed = parsed.select("partition", "offset", "msg_ts",
-                          *jsonfields.typed_columns(F.col("_j"), TXN_FIELDS))
+                          *jsonfields.typed_columns(F.col("_j"), TXN_FIELDS), *keep)
     return typed.withColumn(
         "event_ts", F.coalesce(from_epoch_seconds(F.col("event_time")), F.col("msg_ts")))
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamward.functions.ordering import BUCKET, bucket_width
 from streamward.operators import fraud_reports as R
 from streamward.operators import transactions as T
 from streamward.operators import upkeep as U
@@ -29,8 +30,10 @@ def messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decoded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted messages, hash partitioned on (partition, offset bucket) for numbering."""
     use_utc(spark)
-    return T.decode_transactions(messages(spark, data_dir))
+    m = messages(spark, data_dir)
+    return T.decode_transactions(m, width=bucket_width(m, "partition", "offset"))
 
 
 def rule_file(spark: SparkSession, data_dir: str, version: str | None = None) -> DataFrame:
@@ -69,7 +72,7 @@ def decode_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted messages, typed; rejected ones are written to a quarantine folder."""
     rejects_dir = work_folder(spark, "txn-rejects")
     T.transaction_rejects(messages(spark, data_dir)).write.parquet(rejects_dir)
-    d = decoded(spark, data_dir)
+    d = decoded(spark, data_dir).drop(BUCKET)
     return d.select(*DECODED_HEAD, *[c for c in d.columns if c not in DECODED_HEAD])
 
 
