@@ -233,7 +233,8 @@ def late_transactions(decoded: DataFrame) -> DataFrame:
 def duplicate_messages(messages: DataFrame, rejects: DataFrame) -> DataFrame:
     """Rows, distinct offsets, replays, resent payloads and rejects per partition."""
     rows = messages.groupBy("partition").agg(F.count(F.lit(1)).alias("rows"))
-    distinct = messages.dropDuplicates(["topic", "partition", "offset"])
+    # Replays are whole-row copies: a hash distinct removes them without sorting.
+    distinct = messages.distinct()
     offsets = distinct.groupBy("partition").agg(F.count(F.lit(1)).alias("offsets"))
     resent = (distinct.where(F.col("value").isNotNull())
                       .groupBy("partition", "value").agg(F.count(F.lit(1)).alias("k"))

@@ -57,8 +57,12 @@ def decode_transactions(messages: DataFrame, dedupe: bool = True,
     ``width`` the offset bucket column is kept for numbering.
     """
     m = drop_replays(messages, width) if dedupe else messages
-    parsed = parse_messages(m, TXN_FIELDS).where("_ok")
-    keep = [BUCKET] if BUCKET in m.columns else []
+    return typed_transactions(parse_messages(m, TXN_FIELDS).where("_ok"))
+
+
+def typed_transactions(parsed: DataFrame) -> DataFrame:
+    """Typed columns of already parsed, accepted messages (see :func:`parse_messages`)."""
+    keep = [BUCKET] if BUCKET in parsed.columns else []
     typed = parsed.select("partition", "offset", "msg_ts",
                           *jsonfields.typed_columns(F.col("_j"), TXN_FIELDS), *keep)
     return typed.withColumn(
@@ -200,8 +204,14 @@ def rule_value(rule: Rule) -> tuple[Column, Column]:
     return F.col(rule.feature).cast("double"), F.lit(None).cast("string")
 
 
-def rule_hits(rules: list[Rule]) -> Column:
-    """Hit rules in rule order: array<struct<rule_id, feature, value, value_text, note, position>>."""
+# Rules per generated expression; larger rule sets are applied chunk by chunk.
+RULES_PER_CHUNK = 500
+
+_HIT_TYPE = ("array<struct<rule_id:string,feature:string,value:double,value_text:string,"
+             "note:string,position:int>>")
+
+
+def _hit_entries(rules: list[Rule]) -> Column:
     entries = []
     for r in rules:
         value, value_text = rule_value(r)
@@ -209,13 +219,23 @@ def rule_hits(rules: list[Rule]) -> Column:
             F.lit(r.rule_id).alias("rule_id"), F.lit(r.feature).alias("feature"),
             value.alias("value"), value_text.alias("value_text"), F.lit(r.note).alias("note"),
             F.lit(r.position).alias("position"))))
-    if not entries:
-        return F.array().cast(
-            "array<struct<rule_id:string,feature:string,value:double,value_text:string,note:string,"
-            "position:int>>")
     return F.filter(F.array(*entries), lambda e: e.isNotNull())
 
 
+def rule_hits(rules: list[Rule]) -> Column:
+    """Hit rules in rule order: array<struct<rule_id, feature, value, value_text, note, position>>.
+
+    Each rule is one column expression over its own field, evaluated in the
+    JVM. Rule sets larger than one chunk are split and the chunks' hit lists
+    concatenated in order, so any number of rules applies exactly.
+    """
+    if not rules:
+        return F.array().cast(_HIT_TYPE)
+    chunks = [_hit_entries(rules[i:i + RULES_PER_CHUNK])
+              for i in range(0, len(rules), RULES_PER_CHUNK)]
+    return chunks[0] if len(chunks) == 1 else F.concat(*chunks)
+
+
 def json_id_list(ids: Column) -> Column:
     """JSON text of a string array in the layout ``["R1", "R4"]`` (``[]`` when empty)."""
     quoted = F.transform(ids, lambda x: F.concat(

@@ -114,16 +114,13 @@ class Rule:
     comparisons: tuple[Comparison, ...]
 
 
-# Rule files are configuration; this bound keeps the per-rule expressions within
-# what Catalyst compiles comfortably.
-MAX_COMPARISONS = 5000
-
-
 def collect_rules(comparisons: DataFrame) -> list[Rule]:
-    """Bring the (small, bounded) accepted rule set to the driver, in file order."""
-    rows = comparisons.orderBy("position", "step").limit(MAX_COMPARISONS + 1).collect()
-    if len(rows) > MAX_COMPARISONS:
-        raise ValueError(f"rule set has more than {MAX_COMPARISONS} comparisons")
+    """Bring the accepted rule set to the driver, in file order.
+
+    A rule set is one row of the rule table (a configuration file), so its
+    size is bounded by that row, not by the data it is applied to.
+    """
+    rows = comparisons.orderBy("position", "step").collect()
     rules: dict[str, list] = {}
     meta: dict[str, tuple[int, str, str]] = {}
     for r in rows:
@@ -132,5 +129,3 @@ def collect_rules(comparisons: DataFrame) -> list[Rule]:
         meta[r["rule_id"]] = (r["position"], r["feature"], r["note"])
     out = [Rule(meta[k][0], k, meta[k][1], meta[k][2], tuple(v)) for k, v in rules.items()]
     return sorted(out, key=lambda r: r.position)
-
-

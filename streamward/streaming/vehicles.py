@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from streamward.operators import vehicles as V
+from streamward.schemas import MESSAGE_KEY
 from streamward.streaming.common import write_batch
 
 
@@ -19,7 +20,7 @@ def start_vehicle_stream(messages: DataFrame, root: str, replay_window: str = "1
                          detector_factory=V.comment_detector, available_now: bool = True):
     spark = messages.sparkSession
     unique = (messages.withWatermark("msg_ts", replay_window)
-                      .dropDuplicatesWithinWatermark(["topic", "partition", "offset"]))
+                      .dropDuplicatesWithinWatermark(MESSAGE_KEY))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
