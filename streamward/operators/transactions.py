@@ -37,9 +37,14 @@ def drop_replays(messages: DataFrame, width: int | None = None) -> DataFrame:
     reuse, so the topic is shuffled once.
     """
     if width is None:
-        return messages.distinct()
-    keyed = with_bucket(messages, "offset", width)
-    return keyed.repartition(F.col("partition"), F.col(BUCKET)).distinct()
+        unique = messages.distinct()
+    else:
+        keyed = with_bucket(messages, "offset", width)
+        unique = keyed.repartition(F.col("partition"), F.col(BUCKET)).distinct()
+    # The metric node reports delivered messages and keeps the JSON-based
+    # acceptance filter above the shuffle, so each message is parsed once,
+    # after replay removal, instead of once more before it.
+    return unique.observe("delivered_messages", F.count(F.lit(1)).alias("messages"))
 
 
 def parse_messages(messages: DataFrame, fields: list[tuple[str, str]]) -> DataFrame:
@@ -281,7 +286,10 @@ def rule_log(scored: DataFrame, triggered_at: Column | None = None,
     """One row per (transaction, hit rule), in rule order."""
     when = triggered_at if triggered_at is not None else F.col("msg_ts")
     cols = RULE_LOG_COLUMNS + (["position"] if keep_position else [])
-    return scored.select("transaction_id", when.alias("triggered_at"), F.inline("hits")).select(*cols)
+    # inline_outer keeps Spark from inferring a non-empty filter on the hit list
+    # and pushing it (with the whole rule evaluation) below the decoding step.
+    rows = scored.select("transaction_id", when.alias("triggered_at"), F.inline_outer("hits"))
+    return rows.where(F.col("rule_id").isNotNull()).select(*cols)
 
 
 def fraud_alerts(predictions: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -331,5 +339,5 @@ def snapshot_fields(snapshots: DataFrame) -> DataFrame:
             F.lit(name).alias("feature"),
             (v.cast("double") if kind != "string" else F.lit(None).cast("double")).alias("value"),
             (v if kind == "string" else F.lit(None).cast("string")).alias("value_text")))
-    return parsed.select("transaction_id", "created_at", F.inline(F.array(*entries))).select(
+    return parsed.select("transaction_id", "created_at", F.inline_outer(F.array(*entries))).select(
         "transaction_id", "feature", "value", "value_text", "created_at")
