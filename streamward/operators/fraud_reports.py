@@ -292,3 +292,30 @@ def batch_scope_features(decoded: DataFrame, batch: Column, numeric: list[str],
                         & out[f].eqNullSafe(codes["_v"]), "left")
                   .drop(codes["batch_id"]).drop("_v"))
     return out
+
+
+def rule_hits_by_day(log: DataFrame) -> DataFrame:
+    """Hits per rule and UTC day of the hit, to watch rules drift over time."""
+    return (log.groupBy("rule_id", utc_date(F.col("triggered_at")).alias("day"))
+               .agg(F.count(F.lit(1)).alias("hits")))
+
+
+def unseen_categories(decoded: DataFrame, model_categories: dict[str, list]) -> DataFrame:
+    """Per UTC day and categorical feature: transactions whose value has no model code.
+
+    A value the fitted model does not know is scored as code -1; a rising
+    share of such values means the model's vocabulary has gone stale.
+    """
+    entries = []
+    for feature in CATEGORICAL_FEATURES:
+        known = [c for c, _ in model_categories.get(feature, []) if c is not None]
+        has_null = any(c is None for c, _ in model_categories.get(feature, []))
+        value = category_text(feature)
+        unseen = F.when(value.isNull(), F.lit(not has_null)).otherwise(
+            ~value.isin(*known) if known else F.lit(True))
+        entries.append(F.struct(F.lit(feature).alias("feature"), unseen.alias("unseen")))
+    long = decoded.select(utc_date(F.col("msg_ts")).alias("day"), F.inline(F.array(*entries)))
+    return (long.groupBy("day", "feature")
+                .agg(F.count(F.lit(1)).alias("transactions"),
+                     F.count_if("unseen").alias("unseen"))
+                .withColumn("unseen_share", F.col("unseen") / F.col("transactions")))

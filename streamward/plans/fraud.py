@@ -355,3 +355,17 @@ def jdbc_result_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     for name in ["raw_archive", "predictions", "rule_log", "alerts", "feature_store"]:
         jdbc.write_table(t[name], url, f"fraud_{name}")
     return jdbc.read_table(spark, url, "fraud_predictions")
+
+
+# --------------------------------------------------------------------------
+# Drift
+
+
+def rule_hits_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.rule_hits_by_day(T.rule_log(scored(spark, data_dir)))
+
+
+def unseen_categories(spark: SparkSession, data_dir: str, model_version: str = "v1"
+                      ) -> DataFrame:
+    return R.unseen_categories(decoded(spark, data_dir),
+                               model(spark, data_dir, model_version).categories)

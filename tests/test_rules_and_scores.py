@@ -140,3 +140,16 @@ def test_thresholds_of_predictions_alerts_and_levels(spark):
     assert levels == {"a": ("MEDIUM", "SAFE"), "b": ("HIGH", "FRAUD"), "c": ("HIGH", "FRAUD")}
     alerts = T.fraud_alerts(pred).collect()
     assert [(a["transaction_id"], a["reason"]) for a in alerts] == [("c", "Fraud score 0.810")]
+
+
+def test_unseen_categories_counts_values_without_codes(spark):
+    from streamward.operators import fraud_reports as FR
+    values = ['{"payment_type": "DEBIT", "month": 7}', '{"payment_type": "debit", "month": 13}',
+              '{"payment_type": null}']
+    decoded = T.decode_transactions(messages_frame(spark, values))
+    cats = {"payment_type": [("DEBIT", 0), (None, 1)], "month": [("7", 0)]}
+    rows = {r["feature"]: (r["transactions"], r["unseen"])
+            for r in FR.unseen_categories(decoded, cats).collect()}
+    assert rows["payment_type"] == (3, 1)
+    assert rows["month"] == (3, 2)
+    assert rows["source"] == (3, 3)
