@@ -8,6 +8,8 @@ numbering of messages for their ids.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,7 +46,8 @@ def drop_replays(messages: DataFrame, width: int | None = None) -> DataFrame:
     # The metric node reports delivered messages and keeps the JSON-based
     # acceptance filter above the shuffle, so each message is parsed once,
     # after replay removal, instead of once more before it.
-    return unique.observe("delivered_messages", F.count(F.lit(1)).alias("messages"))
+    name = f"delivered_messages_{uuid.uuid4().hex[:8]}"
+    return unique.observe(name, F.count(F.lit(1)).alias("messages"))
 
 
 def parse_messages(messages: DataFrame, fields: list[tuple[str, str]]) -> DataFrame:
