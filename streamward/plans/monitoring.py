@@ -198,3 +198,24 @@ REFERENCE_SQL = {
     "latest_by_label": LATEST_LAG_BY_GROUP_SQL,
     "request_rate_by_status": REQUEST_RATE_BY_STATUS_SQL,
 }
+
+LOG_LEVELS_PER_MINUTE_SQL = r"""
+WITH p AS (
+  SELECT regexp_extract(container, '[^/]*$') AS container, read_at,
+         CASE WHEN json_valid(line) AND json_type(line) = 'OBJECT' THEN line END AS j
+  FROM container_logs
+),
+r AS (
+  SELECT container, json_extract_string(j, '$.record.level.name') AS level,
+         CASE WHEN regexp_full_match(json_extract_string(j, '$.record.time.repr'),
+                    '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?[+-]\d{2}:\d{2}')
+              THEN TRY_CAST(json_extract_string(j, '$.record.time.repr') AS TIMESTAMPTZ)
+         END AS t,
+         read_at
+  FROM p
+)
+SELECT container, date_trunc('minute', coalesce(t, read_at)) AS minute, level, count(*) AS n
+FROM r GROUP BY 1, 2, 3
+"""
+
+REFERENCE_SQL["log_levels_per_minute"] = LOG_LEVELS_PER_MINUTE_SQL

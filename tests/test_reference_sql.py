@@ -8,7 +8,8 @@ import pytest
 
 from streamward.plans import monitoring, reviews
 
-TABLES = ["labelled_reviews", "model_registry", "model_metrics", "metric_samples"]
+TABLES = ["labelled_reviews", "model_registry", "model_metrics", "metric_samples",
+          "container_logs"]
 CASES = [(reviews, name) for name in reviews.REFERENCE_SQL] + \
         [(monitoring, name) for name in monitoring.REFERENCE_SQL]
 
