@@ -12,6 +12,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from streamward.functions import jsonfields
 from streamward.functions.ordering import BUCKET, with_bucket, with_position
@@ -344,3 +345,21 @@ def snapshot_fields(snapshots: DataFrame) -> DataFrame:
             (v if kind == "string" else F.lit(None).cast("string")).alias("value_text")))
     return parsed.select("transaction_id", "created_at", F.inline_outer(F.array(*entries))).select(
         "transaction_id", "feature", "value", "value_text", "created_at")
+
+
+def score_with_predictor(prepared: DataFrame, model: ScoreModel, make_predictor,
+                         batch_size: int = 4096, out_col: str = "fraud_score") -> DataFrame:
+    """Score with a caller's model over the float32 feature matrix.
+
+    ``make_predictor`` returns a function from an ``(n, 31)`` float32 array to
+    n scores; it runs once per Python worker (a network is loaded once, not
+    per row) and is applied to Arrow batches of ``batch_size`` rows. The
+    built-in logistic scoring (:func:`fraud_score`) needs no Python at all.
+    """
+    from pyspark.ml.functions import predict_batch_udf
+
+    predict = predict_batch_udf(make_predictor, return_type=DoubleType(),
+                                batch_size=batch_size,
+                                input_tensor_shapes=[[len(model.features)]])
+    vector = F.array(*scaled_features(model)).cast("array<float>")
+    return prepared.withColumn(out_col, predict(vector))

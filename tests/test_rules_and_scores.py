@@ -153,3 +153,24 @@ def test_unseen_categories_counts_values_without_codes(spark):
     assert rows["payment_type"] == (3, 1)
     assert rows["month"] == (3, 2)
     assert rows["source"] == (3, 3)
+
+
+def logistic_predictor_factory(weights, intercept):
+    """A caller-side predictor over the float32 feature matrix (NumPy logistic model)."""
+    def make():
+        import numpy as np
+        w = np.asarray(weights, dtype=np.float64)
+
+        def predict(x):
+            return 1.0 / (1.0 + np.exp(-(intercept + x.astype(np.float64) @ w)))
+        return predict
+    return make
+
+
+def test_external_predictor_matches_native_score(spark, sf001):
+    model = load_score_model(read_table(spark, sf001, "score_models"), "v1")
+    decoded = T.decode_transactions(read_table(spark, sf001, "txn_messages"))
+    make = logistic_predictor_factory([f.weight for f in model.features], model.intercept)
+    both = T.score_with_predictor(decoded.withColumn("native", T.fraud_score(model)), model, make)
+    worst = both.agg(F.max(F.abs(F.col("native") - F.col("fraud_score")))).first()[0]
+    assert worst < 1e-5
