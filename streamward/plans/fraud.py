@@ -15,7 +15,7 @@ from streamward.functions.ordering import BUCKET, bucket_width
 from streamward.operators import fraud_reports as R
 from streamward.operators import transactions as T
 from streamward.operators import upkeep as U
-from streamward.session import use_utc, work_folder
+from streamward.session import stage, use_utc, work_folder
 from streamward.sources import rules as rule_files
 from streamward.sources.scoremodel import load_score_model
 from streamward.sources.tables import read_table
@@ -179,7 +179,7 @@ def risk_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transaction_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detail rows for the transactions that raised alerts."""
-    s = scored(spark, data_dir).persist()
+    s = stage(scored(spark, data_dir), "scored")
     pred = T.prediction_records(s)
     ids = T.fraud_alerts(pred).select("transaction_id")
     return R.transaction_detail(ids, T.feature_snapshots(s), pred,
@@ -228,7 +228,7 @@ def duplicate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write predictions, rule hits and alerts by month, sorted; return predictions read back."""
-    s = scored(spark, data_dir).persist()
+    s = stage(scored(spark, data_dir), "scored")
     pred = T.prediction_records(s)
     archive = pred.join(s.select("transaction_id", "source_id", "event_ts", "msg_ts"),
                         "transaction_id").select(
@@ -246,7 +246,7 @@ def monthly_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _result_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    s = scored(spark, data_dir).persist()
+    s = stage(scored(spark, data_dir), "scored")
     pred = T.prediction_records(s)
     return {
         "scored": s,

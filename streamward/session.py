@@ -76,3 +76,17 @@ def ensure_rdd_checkpoint_dir(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(f"{checkpoint_root(spark)}/rdd")
+
+
+def stage(df, name: str):
+    """Write ``df`` under the shared work folder and return it read back.
+
+    Used where one intermediate result feeds several outputs: later reads come
+    from storage, so lineage is cut, nothing stays cached in the session, and
+    a lost executor cannot change what the outputs see.
+    """
+    spark = df.sparkSession
+    path = work_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
