@@ -18,7 +18,13 @@ from streamward.operators import upkeep as U
 from streamward.session import stage, use_utc, work_folder
 from streamward.sources import rules as rule_files
 from streamward.sources.scoremodel import load_score_model
-from streamward.sources.tables import read_table
+from streamward.plans import vehicles as vehicle_plans
+from streamward.sources import jdbc
+from streamward.sources.tables import read_table, table_path
+from streamward.streaming import live
+from streamward.streaming.common import read_file_stream, run_available
+from streamward.streaming.fraud import FraudSinks, live_fraud_counts, start_fraud_stream
+from streamward.streaming.fraud import batch_counts as stream_batch_counts
 
 
 # --------------------------------------------------------------------------
@@ -288,9 +294,8 @@ def publish_transactions(spark: SparkSession, data_dir: str, source_id: str = "T
 
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
-    from streamward.plans import vehicles as V
     t = _result_tables(spark, data_dir)
-    counts = V.vehicle_counts(spark, data_dir)
+    counts = vehicle_plans.vehicle_counts(spark, data_dir)
     return U.check_constraints(t["raw_archive"], t["predictions"], t["rule_log"], counts)
 
 
@@ -301,9 +306,6 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_fraud_stream(spark: SparkSession, data_dir: str, root: str | None = None,
                      max_files_per_trigger: int | None = None, source: str | None = None):
     """Run the scoring stream over the stored topic; returns its sinks."""
-    from streamward.streaming.common import read_file_stream, run_available
-    from streamward.streaming.fraud import FraudSinks, start_fraud_stream
-    from streamward.sources.tables import table_path
     use_utc(spark)
     root = root or work_folder(spark, "fraud-stream")
     schema = messages(spark, data_dir).schema
@@ -323,16 +325,11 @@ def fraud_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    from streamward.streaming.fraud import batch_counts as counts
-    return counts(spark, run_fraud_stream(spark, data_dir))
+    return stream_batch_counts(spark, run_fraud_stream(spark, data_dir))
 
 
 def live_fraud_per_minute(spark: SparkSession, data_dir: str, delay: str = "2 minutes"
                           ) -> DataFrame:
-    from streamward.sources.tables import table_path
-    from streamward.streaming import live
-    from streamward.streaming.common import read_file_stream, run_available
-    from streamward.streaming.fraud import live_fraud_counts
     use_utc(spark)
     root = work_folder(spark, "live-fraud")
     stream = read_file_stream(spark, table_path(data_dir, "txn_messages"),
@@ -349,7 +346,6 @@ def jdbc_result_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     The embedded Derby database lives in this process only; production runs
     point the same calls at a PostgreSQL or ClickHouse URL.
     """
-    from streamward.sources import jdbc
     t = _result_tables(spark, data_dir)
     url = jdbc.derby_url(work_folder(spark, "jdbc"))
     for name in ["raw_archive", "predictions", "rule_log", "alerts", "feature_store"]:

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamward.operators import reviews as RV
+from streamward.operators.retrain import retrain_cycle as run_retrain
+from streamward.operators.retrain import score_with_active
 from streamward.operators import sentiment_models as SM
 from streamward.session import use_utc, work_folder
 from streamward.sources.csvio import read_csv, write_csv
@@ -161,16 +163,14 @@ def train_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retrain_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    from streamward.operators.retrain import retrain_cycle as run
-    out, _ = run(spark, labelled(spark, data_dir), registry(spark, data_dir),
+    out, _ = run_retrain(spark, labelled(spark, data_dir), registry(spark, data_dir),
                  metrics(spark, data_dir), work_folder(spark, "retrain"))
     return out
 
 
 def score_with_active_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label every non-blank review line and aspect with the model left active by retraining."""
-    from streamward.operators.retrain import retrain_cycle as run, score_with_active
-    _, state = run(spark, labelled(spark, data_dir), registry(spark, data_dir),
+    _, state = run_retrain(spark, labelled(spark, data_dir), registry(spark, data_dir),
                    metrics(spark, data_dir), work_folder(spark, "retrain"))
     return score_with_active(spark, labelled(spark, data_dir), state)
 
