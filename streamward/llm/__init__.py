@@ -4,13 +4,4 @@ Each module holds one operator that takes and returns DataFrames: duplicate
 removal (lines, exact texts, near copies, long shared substrings), filters
 (listed urls, toxic text, licence notices, leaked benchmark items) and
 tokenizers. ``queries`` applies them to stored tables with production settings.
-
-Functions of this package are sent to Spark's workers by value, so jobs also
-run where only the session's own process can import the package.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import islice
 
 import numpy as np
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 
 #: Splits at contractions, letters, numbers, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Characters of text whose pre-tokens are merged together, and pre-tokens a task remembers between batches.
+#: Characters of text whose pre-tokens are merged together, and pre-tokens a worker remembers between batches.
 BATCH_CHARS, REMEMBERED = 16_000_000, 1_000_000
 BITS = 256
 
@@ -162,6 +163,12 @@ class Encoder:
             yield self.ids[skip + np.arange(len(skip))]
 
 
+@lru_cache(maxsize=1)
+def encoder_of(ranks: bytes, pattern: str) -> Encoder:
+    """One encoder for all tasks of a worker process."""
+    return Encoder(parse_ranks(ranks), pattern)
+
+
 def in_slices(texts: pa.Array, chars: int = BATCH_CHARS) -> Iterator[list[str]]:
     """The texts in order, in lists of about ``chars`` characters; null becomes empty."""
     held, size = [], 0
@@ -180,7 +187,7 @@ def encoded(ranks: bytes, text: Column, pattern: str = SPLIT_PATTERN) -> Column:
 
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(parse_ranks(ranks), pattern)
+        encoder = encoder_of(ranks, pattern)
         for texts in batches:
             yield pa.array([ids.astype("<u4").tobytes() for part in in_slices(texts)
                             for ids in encoder.encode(part)], pa.binary())

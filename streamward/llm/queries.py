@@ -13,10 +13,14 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamward.llm import bpe, decontaminate, exact_dedup, simhash, toxicity
+from streamward.llm import (bpe, decontaminate, exact_dedup, licenses, line_dedup, simhash, substring_dedup,
+                            toxicity)
+from streamward.llm import token_counts as tokens
 from streamward.sources.tables import read_table
 
-RANK_FILE = "byte_bpe_50k.tiktoken"
+RANK_FILE, DEFINITION_FILE = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"
+#: Documents with more tokens do not fit one training context.
+MAX_TOKENS = 512
 #: Words per shingle, and bits in which fingerprints of near copies may differ.
 SHINGLE, MAX_BITS = 3, 2
 
@@ -60,3 +64,28 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                        F.sha2("ids", 256).alias("ids_sha256"),
                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of 512 tokens."""
+    docs = read_table(spark, data_dir, "documents")
+    text = F.coalesce("text", F.lit(""))
+    counted = docs.select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"),
+                          tokens.token_count(tokenizer_file(DEFINITION_FILE), docs["text"]).alias("n_tokens"))
+    return counted.withColumn("over_limit", F.col("n_tokens") > MAX_TOKENS)
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices of every document."""
+    return licenses.scan(read_table(spark, data_dir, "documents"))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that occur earlier in the corpus."""
+    return line_dedup.drop_repeated_lines(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document occurs earlier in the corpus in passages of 100 bytes or more."""
+    left = substring_dedup.drop_repeated_substrings(read_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
