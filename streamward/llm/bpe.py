@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 #: Splits at contractions, letters, numbers, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters of text whose pre-tokens are merged together, and pre-tokens a worker remembers between batches.
-BATCH_CHARS, REMEMBERED = 16_000_000, 1_000_000
+BATCH_CHARS, REMEMBERED = 4_000_000, 250_000
 BITS = 256
 
 

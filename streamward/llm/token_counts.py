@@ -33,9 +33,9 @@ from streamward.llm.bpe import REMEMBERED, Numbering, in_slices
 #: Classes of characters, seen with what follows them, and states of the splitting machine.
 LETTER, NUMBER, SIGN, GLUE, LONE, SPACES, SHORT, LONG, END = range(9)
 START, IN_LETTERS, IN_NUMBERS, IN_SIGNS, GLUED, IN_SPACES, ONE_MORE, TWO_MORE = range(8)
-CHUNK, SLICE_CHARS = 64, 4_000_000
+CHUNK, SLICE_CHARS = 64, 2_000_000
 #: Compiled transitions that a task keeps.
-TRANSITIONS = 1_000_000
+TRANSITIONS = 400_000
 
 
 def _machine() -> tuple[np.ndarray, np.ndarray]:

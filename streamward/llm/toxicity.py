@@ -30,7 +30,7 @@ SURPRISE = 5.0
 #: Lengths of the beginnings of a word that have a weight of their own.
 STEMS = range(4, 9)
 #: Word weights that a task remembers.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 SENTENCE = re.compile(r"[^.!?\n]+")
 WORD = re.compile(r"\w+")
 #: Log-odds of a sentence with no weighted word, and evidence that every document starts with.
