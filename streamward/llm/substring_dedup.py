@@ -12,15 +12,16 @@ Equal strings have to meet without sending the whole corpus around:
    those it finds equal, so a passage shared by a third of all documents reaches the next
    step once per task. A stretch equal to an earlier one is removed whole.
 2. Only stretches that share an anchor but not all of their bytes are still open: the ends of
-   repeated passages. Their bytes are cut into pieces of up to eight starts and dealt to
-   shards by the bytes that all strings of a piece contain. Each shard builds a suffix array
-   by Larsson-Sadakane refinement and finds equal strings by Kasai's common prefixes.
+   repeated passages. They are cut into pieces of up to sixteen starts, keyed by the bytes that
+   all strings of a piece contain. Pieces equal to an earlier one are removed whole as well, and
+   what still differs under a common key, next to the very ends, is dealt to shards. Each shard builds a suffix array by Larsson-Sadakane refinement and finds equal strings by
+   Kasai's common prefixes.
 
 Shards meet by these keys; merging the suffix arrays of all shards pairwise would
 grow with the square of their number.
 
 A null text counts as empty. Rows that repeat an id are treated as one place, so what they
-repeat of each other stays. Other columns are ignored.
+repeat of each other stays; rows without an id are left out. Other columns are ignored.
 """
 
 from __future__ import annotations
@@ -33,10 +34,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamward.llm.texts import whole_text
+from streamward.llm.texts import let, whole_text
 from streamward.session import stage
 
-LENGTH, ANCHOR, PIECE = 100, 24, 8
+LENGTH, ANCHOR, PIECE = 100, 24, 16
 #: Bytes a task looks at together; longer texts are cut with an overlap.
 SLICE, PLACE_BITS = 4_000_000, 23
 CHUNK_PIECES = 20_000
@@ -88,13 +89,12 @@ def _find_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         doc = np.array([d for d, _, _ in held], dtype=np.int64)[at]
         shift = (np.array([o for _, o, _ in held]) - np.r_[0, ends[:-1]])[at]
         order = np.lexsort((first + shift, doc, cover, anchor))
-        again = np.r_[False, (anchor[order][1:] == anchor[order][:-1]) & (cover[order][1:] == cover[order][:-1])]
-        if not len(order):
-            again = again[:0]
+        again = np.zeros(len(order), bool)
+        again[order[1:]] = (anchor[order][1:] == anchor[order][:-1]) & (cover[order][1:] == cover[order][:-1])
         columns = doc, (first + shift).astype(np.int32), size.astype(np.int32), (owner - first).astype(np.int32), \
-            anchor.view(np.int64), cover.view(np.int64)
-        return pa.RecordBatch.from_arrays([*(pa.array(c[order]) for c in columns), pa.array(again)],
-                                          names=["doc_id", "start", "n", "anchor_at", "anchor", "cover", "repeated"])
+            anchor.view(np.int64), cover.view(np.int64), again
+        return pa.RecordBatch.from_arrays([*map(pa.array, columns)], names=[
+            "doc_id", "start", "n", "anchor_at", "anchor", "cover", "repeated"])
 
     held, size = [], 0
     for batch in batches:
@@ -112,9 +112,9 @@ def _find_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _pieces(text: Column, spans: Column) -> Column:
-    """The bytes of open stretches in pieces: (key, start, part)."""
+    """Open stretches in pieces: (key, cover, start, n)."""
 
-    @F.arrow_udf("array<struct<key:long,start:int,part:binary>>")
+    @F.arrow_udf("array<struct<key:long,cover:long,start:int,n:int>>")
     def cut(texts: pa.Array, open_spans: pa.Array) -> pa.Array:
         out = []
         for t, found in zip(texts, open_spans.to_pylist()):
@@ -128,11 +128,11 @@ def _pieces(text: Column, spans: Column) -> Column:
                     stop = min(end, last + 1)
                     core = data[last:last - PIECE + 1 + LENGTH]
                     key = xxhash.xxh3_64_intdigest(core, (anchor - last) // PIECE)
-                    pieces.append({"key": key - (key >> 63 << 64), "start": start,
-                                   "part": data[start:stop - 1 + LENGTH]})
+                    cover = xxhash.xxh3_64_intdigest(data[start:stop - 1 + LENGTH], last - start)
+                    pieces.append((key - (key >> 63 << 64), cover - (cover >> 63 << 64), start, stop - start))
                     start = stop
             out.append(pieces)
-        return pa.array(out, pa.list_(pa.struct([("key", pa.int64()), ("start", pa.int32()), ("part", pa.binary())])))
+        return pa.array(out, pa.list_(pa.struct([("key", pa.int64()), ("cover", pa.int64()), ("start", pa.int32()), ("n", pa.int32())])))
 
     return cut(text, spans)
 
@@ -232,43 +232,50 @@ def _left(text: Column, gone: Column) -> Column:
 
     @F.arrow_udf("n_removed long, n_spans long, kept binary")
     def cut(texts: pa.Array, removed: pa.Array) -> pa.Array:
-        rows = []
-        for t, found in zip(texts, removed.to_pylist()):
-            data, at, spans, kept = t.as_py().encode(), 0, 0, []
-            for span in found or ():
-                if span["start"] > at or not spans:
-                    kept.append(data[at:span["start"]])
-                    spans += 1
-                at = max(at, span["start"] + span["n"] - 1 + LENGTH)
-            kept = b"".join([*kept, data[at:]])
-            rows.append({"n_removed": len(data) - len(kept), "n_spans": spans, "kept": kept})
+        bounds, rows = removed.fill_null([]).offsets.to_numpy().tolist(), []
+        starts, sizes = (removed.fill_null([]).values.field(k).to_numpy() for k in (0, 1))
+        for t, a, b in zip(texts, bounds, bounds[1:]):
+            data, start = t.as_py().encode(), starts[a:b]
+            reach = np.maximum.accumulate(start + sizes[a:b] + (LENGTH - 1))
+            first = np.flatnonzero(np.r_[True, start[1:] > reach[:-1]]) if b > a else start
+            begins, ends = start[first].tolist(), reach[np.r_[first[1:] - 1, -1]].tolist() if b > a else []
+            kept = b"".join(data[i:j] for i, j in zip([0, *ends], [*begins, len(data)]))
+            rows.append((len(data) - len(kept), len(begins), kept))
         return pa.array(rows, pa.struct([("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())]))
 
     return cut(text, gone)
 
 
+def _judged(rows: DataFrame) -> DataFrame:
+    """Rows that are ``gone``, as they repeat an earlier one of the same key, and those that others of the key differ from."""
+    same_key = Window.partitionBy("key", "repeated")
+    before = F.lag("cover").over(same_key.orderBy("cover", "doc_id", "start"))
+    return (rows.withColumn("gone", F.col("repeated") | F.coalesce(before == F.col("cover"), F.lit(False)))
+            .withColumn("several", F.min("cover").over(same_key) != F.max("cover").over(same_key))
+            .where("gone OR several"))
+
+
 def drop_repeated_substrings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: doc_id, n_bytes, n_removed, n_spans (maximal removed runs), kept (the bytes left)."""
-    docs = docs.select(F.col(id_col).alias("doc_id"), whole_text(docs[text_col]).alias("text"))
-    covers = docs.where("doc_id IS NOT NULL").mapInArrow(
+    docs = docs.select(F.col(id_col).alias("doc_id"), whole_text(docs[text_col]).alias("text")).where(
+        "doc_id IS NOT NULL")
+    covers = docs.mapInArrow(
         _find_stretches, "doc_id long, start int, n int, anchor_at int, anchor long, cover long, repeated boolean")
     # Stretches already known to be repeated only pass through, spread by their place.
     key = F.when(F.col("repeated"), F.xxhash64("doc_id", "start")).otherwise(F.col("anchor"))
-    same_anchor = Window.partitionBy("key", "repeated")
-    judged = stage(
-        covers.withColumn("key", key)
-        .withColumn("nth", F.row_number().over(Window.partitionBy("key", "repeated").orderBy("cover", "doc_id", "start")))
-        .withColumn("before", F.lag("cover").over(
-            Window.partitionBy("key", "repeated").orderBy("cover", "doc_id", "start")))
-        .withColumn("several", F.min("cover").over(same_anchor) != F.max("cover").over(same_anchor))
-        .withColumn("gone", F.col("repeated") | F.coalesce(F.col("before") == F.col("cover"), F.lit(False)))
-        .where("gone OR several").select("doc_id", "start", "n", "anchor_at", "gone"), "stretches")
+    judged = stage(_judged(covers.withColumn("key", key)).select("doc_id", "start", "n", "anchor_at", "gone"), "stretches")
     unsure = judged.where("NOT gone").groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "n", "anchor_at")).alias("spans"))
-    pieces = docs.join(unsure, "doc_id").select("doc_id", F.inline(_pieces(F.col("text"), F.col("spans"))))
-    repeats = (pieces.repartition("key").sortWithinPartitions("key")
+    pieces = stage(_judged(docs.join(unsure, "doc_id").select("doc_id", F.inline(_pieces(F.col("text"), F.col("spans"))))
+                           .withColumn("repeated", F.lit(False))), "pieces")
+    ends = pieces.where("NOT gone").groupBy("doc_id").agg(F.collect_list(F.struct("key", "start", "n")).alias("pieces"))
+    parts = docs.join(ends, "doc_id").select("doc_id", F.inline(let(F.col("text").cast("binary"), lambda data: F.transform(
+        "pieces", lambda p: F.struct(p["key"].alias("key"), p["start"].alias("start"), F.substring(
+            data, p["start"] + 1, p["n"] - 1 + LENGTH).alias("part"))))))
+    repeats = (parts.repartition("key").sortWithinPartitions("key")
                .mapInArrow(_find_repeats, "doc_id long, start int").withColumn("n", F.lit(1)))
-    gone = (judged.where("gone").select("doc_id", "start", "n").union(repeats)
+    gone = (judged.where("gone").select("doc_id", "start", "n")
+            .union(pieces.where("gone").select("doc_id", "start", "n")).union(repeats)
             .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "n"))).alias("gone")))
     left = docs.join(gone, "doc_id", "left").select(
         "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), _left(F.col("text"), F.col("gone")).alias("left"))
