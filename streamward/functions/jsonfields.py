@@ -27,14 +27,16 @@ _INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 
 def variant_schema(fields: list[tuple[str, str]]) -> str:
     """DDL of a struct with every field as ``variant`` plus a corrupt-record column."""
-    cols = [f"`{name}` variant" for name, _ in fields]
-    return ", ".join(cols + [f"{CORRUPT} string"])
+    cols = [f"`{name}`: variant" for name, _ in fields]
+    return ", ".join(cols + [f"{CORRUPT}: string"])
 
 
 def parse_object(value: Column, fields: list[tuple[str, str]]) -> Column:
-    """Parse a JSON text into a struct of variant fields (null for null/empty text)."""
-    return F.from_json(value, variant_schema(fields),
-                       {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"})
+    """Parse a JSON text into a struct of variant fields (null unless it is one valid value)."""
+    # Read as the only element of an array: text after the object then makes it invalid.
+    element = F.from_json(F.concat(F.lit("["), value, F.lit("]")), f"array<struct<{variant_schema(fields)}>>",
+                          {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    return F.transform(F.array(element), lambda a: F.when(F.size(a) == 1, a[0]))[0]
 
 
 def is_object(parsed: Column) -> Column:

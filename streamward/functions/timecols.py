@@ -30,8 +30,8 @@ def epoch_seconds(ts: Column) -> Column:
 
 
 def from_epoch_seconds(secs: Column) -> Column:
-    """Timestamp from epoch seconds (double), rounded to whole microseconds."""
-    return F.timestamp_micros(F.round(secs * F.lit(_MICROS)).cast("long"))
+    """Timestamp from epoch seconds (double), rounded to whole microseconds; null beyond a long's range."""
+    return F.timestamp_micros(F.round(secs * F.lit(_MICROS)).try_cast("long"))
 
 
 def seconds_between(later: Column, earlier: Column) -> Column:

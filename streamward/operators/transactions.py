@@ -201,7 +201,7 @@ def rule_hit(rule: Rule) -> Column:
     for c in rule.comparisons:
         part = _comparison(c, num, text)
         cond = part if cond is None else cond & part
-    return F.coalesce(cond, F.lit(False))
+    return F.coalesce(cond & F.col(rule.feature).isNotNull(), F.lit(False))
 
 
 def rule_value(rule: Rule) -> tuple[Column, Column]:
@@ -297,10 +297,10 @@ def rule_log(scored: DataFrame, triggered_at: Column | None = None,
     return rows.where(F.col("rule_id").isNotNull()).select(*cols)
 
 
-def fraud_alerts(predictions: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """Alerts for scores strictly above the threshold, reason with three decimals."""
+def fraud_alerts(predictions: DataFrame, threshold: float = 0.8, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Alerts for scores strictly above the threshold, reason with three decimals; ``keep`` columns come first."""
     return predictions.where(F.col("fraud_score") > F.lit(threshold)).select(
-        "transaction_id", "fraud_score", F.lit("HIGH").alias("alert_level"),
+        *keep, "transaction_id", "fraud_score", F.lit("HIGH").alias("alert_level"),
         F.format_string("Fraud score %.3f", F.col("fraud_score")).alias("reason"),
         F.col("processed_at").alias("created_at"))
 

@@ -26,7 +26,7 @@ from streamward.schemas import FRAME_FIELDS, VEHICLE_CLASSES
 Detector = Callable[[bytes], list[str]]
 
 # Strict standard base64: alphabet A-Z a-z 0-9 + /, '=' padding only at the end.
-_BASE64 = r"^[A-Za-z0-9+/]*={0,2}$"
+_BASE64 = r"^[A-Za-z0-9+/]*={0,2}\z"
 
 
 def parse_frames(messages: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamward.functions.ordering import BUCKET, bucket_width
+from streamward.functions.ordering import BUCKET, bucket_width, top_n
 from streamward.operators import fraud_reports as R
 from streamward.operators import transactions as T
 from streamward.operators import upkeep as U
@@ -60,6 +60,13 @@ def scored(spark: SparkSession, data_dir: str, model_version: str = "v1") -> Dat
                                 rules(spark, data_dir))
 
 
+def scored_unnumbered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As :func:`scored`, with null ids: reports that return no ids need not number all messages."""
+    d = T.decode_transactions(messages(spark, data_dir))
+    s = T.score_transactions(d, model(spark, data_dir), rules(spark, data_dir), ids=False)
+    return s.withColumn("transaction_id", F.lit(None).cast("string"))
+
+
 def predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.prediction_records(scored(spark, data_dir))
 
@@ -111,13 +118,20 @@ def rule_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_rules(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k rules that fire most often (ties by rule id)."""
-    return U.top_rules(T.rule_log(scored(spark, data_dir)), k)
+    return U.top_rules(T.rule_log(scored_unnumbered(spark, data_dir)), k)
 
 
 def fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.fraud_alerts(predictions(spark, data_dir))
 
 
+def latest_alerts(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The n newest alerts, ranked."""
+    alerts = T.fraud_alerts(predictions(spark, data_dir), keep=("partition", "offset"))
+    newest = [F.desc("created_at"), F.desc("partition"), F.desc("offset")]
+    return top_n(alerts, n, newest).select("rank", *alerts.columns[2:])
+
+
 def raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.raw_archive(scored(spark, data_dir))
 
@@ -146,23 +160,23 @@ def batch_scope_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fraud_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.fraud_summary(predictions(spark, data_dir))
+    return R.fraud_summary(T.prediction_records(scored_unnumbered(spark, data_dir)))
 
 
 def score_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.score_histogram(predictions(spark, data_dir))
+    return R.score_histogram(T.prediction_records(scored_unnumbered(spark, data_dir)))
 
 
 def fraud_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.fraud_per_minute(predictions(spark, data_dir))
+    return R.fraud_per_minute(T.prediction_records(scored_unnumbered(spark, data_dir)))
 
 
 def daily_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.daily_statistics(predictions(spark, data_dir))
+    return R.daily_statistics(T.prediction_records(scored_unnumbered(spark, data_dir)))
 
 
 def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = scored(spark, data_dir).withColumn("processed_at", F.col("msg_ts"))
+    s = scored_unnumbered(spark, data_dir).withColumn("processed_at", F.col("msg_ts"))
     return R.user_profiles(s)
 
 
@@ -200,15 +214,15 @@ def rule_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.score_calibration(scored(spark, data_dir))
+    return R.score_calibration(scored_unnumbered(spark, data_dir))
 
 
 def fraud_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.fraud_by_category(scored(spark, data_dir))
+    return R.fraud_by_category(scored_unnumbered(spark, data_dir))
 
 
 def top_fraud_devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.top_fraud_devices(scored(spark, data_dir))
+    return R.top_fraud_devices(scored_unnumbered(spark, data_dir))
 
 
 def distinct_devices_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -216,7 +230,7 @@ def distinct_devices_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.score_quantiles_approx(predictions(spark, data_dir))
+    return R.score_quantiles_approx(T.prediction_records(scored_unnumbered(spark, data_dir)))
 
 
 def late_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,8 +285,10 @@ def cascade_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete one device's transactions with their predictions and rule hits."""
     t = _result_tables(spark, data_dir)
     ids = t["scored"].where(F.col("device_id") == EMULATOR_DEVICE).select("transaction_id")
-    tables = {k: v for k, v in t.items() if k != "scored"}
-    return U.cascade_delete(spark, tables, ids, ["raw_archive", "predictions", "rule_log"],
+    names = {"raw_archive": "raw_archive", "predictions": "score_transactions", "rule_log": "rule_log",
+             "alerts": "fraud_alerts", "feature_store": "feature_store"}
+    tables = {name: t[k] for k, name in names.items()}
+    return U.cascade_delete(spark, tables, ids, ["raw_archive", "score_transactions", "rule_log"],
                             work_folder(spark, "cascade"))
 
 
@@ -358,7 +374,7 @@ def jdbc_result_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_hits_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.rule_hits_by_day(T.rule_log(scored(spark, data_dir)))
+    return R.rule_hits_by_day(T.rule_log(scored_unnumbered(spark, data_dir)))
 
 
 def unseen_categories(spark: SparkSession, data_dir: str, model_version: str = "v1"

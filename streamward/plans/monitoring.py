@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamward.functions.timecols import floor_to
 from streamward.operators import logs as L
 from streamward.operators import monitoring as M
 from streamward.session import use_utc
@@ -75,8 +76,8 @@ def cpu_busy_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _gauge_values(s: DataFrame, metric: str) -> DataFrame:
-    g = M.prepare_samples(s, [metric]).select("entries", "ts", "value")
-    return M.gauge_at_eval_times(g).withColumnRenamed("entries", "labels")
+    every = M.prepare_samples(s, [metric], drop_nan=False).select("entries", "ts", "value")
+    return M.gauge_at_eval_times(every.where(~F.isnan("value")), span=every).withColumnRenamed("entries", "labels")
 
 
 def _alert(values: DataFrame, name: str, cond, hold: int, severity: str) -> DataFrame:
@@ -91,8 +92,13 @@ def sustained_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     return _alert(v, "KafkaConsumerLag", F.col("value") > 1000, 60, "critical")
 
 
+def _until_last_sample(values: DataFrame, s: DataFrame, time: str) -> DataFrame:
+    """Leave out windows that end when there is no data yet."""
+    return values.where(F.col(time) <= s.agg(F.max("ts")).scalar())
+
+
 def _rate_values(s: DataFrame, metric: str, span: int = 60, where=None) -> DataFrame:
-    r = M.counter_rate(s, span, 15, [metric])
+    r = _until_last_sample(M.counter_rate(s, span, 15, [metric]), s, "window_end")
     if where is not None:
         r = r.where(where)
     return r.select("labels", F.col("window_end").alias("eval_time"), F.col("rate").alias("value"))
@@ -113,6 +119,7 @@ def alert_rules_all(spark: SparkSession, data_dir: str) -> DataFrame:
     slow = M.histogram_quantile(M.counter_rate(s, 60, 15, ["http_request_duration_seconds_bucket"]))
     slow_values = slow.select("labels", (F.col("window_start") + F.expr("INTERVAL 60 SECONDS"))
                               .alias("eval_time"), F.col("quantile").alias("value"))
+    slow_values = _until_last_sample(slow_values, s, "eval_time")
     parts = [
         _alert(_gauge_values(s, "up"), "InstanceDown", v == 0, 60, "critical"),
         _alert(_rate_values(s, "node_cpu_seconds_total", where=mode.isNull() | (mode != "idle")),
@@ -137,6 +144,26 @@ def alert_rules_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+#: Alerts of the overview panel by the name of their rule.
+PANEL_ALERTS = {
+    "InstanceDown": ("InstanceDown", "critical"), "KafkaConsumerLag": ("KafkaConsumerLagHigh", "critical"),
+    "RedisErrors": ("RedisErrorRate", "critical"), "HighCpuUsage": ("HighCPUUsage", "warning"),
+    "HighMemoryUsage": ("HighMemoryUsage", "warning"), "HighDiskUsage": ("DiskSpaceLow", "warning"),
+    "HighHttp5xxRate": ("HighHttpErrorRate", "warning"), "SlowRequests": ("SlowRequestDuration", "warning"),
+    "ProducerErrors": ("TooManyKafkaErrors", "warning"), "NothingPublished": ("NoMessagePublished", "warning"),
+}
+
+
+def alert_firing_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per alert rule, the minutes in which at least one series was firing; 0 where none was."""
+    panel = spark.createDataFrame([(rule, *shown) for rule, shown in PANEL_ALERTS.items()],
+                                  "rule string, alert string, severity string")
+    firing = (alert_rules_all(spark, data_dir).where("state = 'firing'").groupBy(F.col("alert").alias("rule"))
+              .agg(F.count_distinct(floor_to(F.col("eval_time"), 60)).alias("firing_minutes")))
+    return panel.join(firing, "rule", "left").select("alert", "severity", F.coalesce(
+        "firing_minutes", F.lit(0).cast("long")).alias("firing_minutes"))
+
+
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.alert_episodes(sustained_alert(spark, data_dir))
 

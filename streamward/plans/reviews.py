@@ -84,12 +84,17 @@ def latest_reviews(spark: SparkSession, data_dir: str, n: int = 2000) -> DataFra
 
 
 def publish_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish one JSON message per review line to a folder; return the decoded messages."""
+    """Publish one JSON message per review line as text; return the decoded messages.
+
+    Each line of the text files is a message: its key, a tab and its value.
+    """
     folder = work_folder(spark, "published-reviews")
     msgs = RV.review_messages(labelled(spark, data_dir))
     msgs.repartitionByRange("review_no").sortWithinPartitions("review_no") \
-        .write.parquet(folder)
-    return RV.decode_review_messages(spark.read.parquet(folder)).orderBy("review_no")
+        .select(F.concat_ws("\t", "review_no", "value")).write.text(folder)
+    line = F.split("value", "\t", 2)
+    sent = spark.read.text(folder).select(line[0].cast("long").alias("review_no"), line[1].alias("value"))
+    return RV.decode_review_messages(sent).orderBy("review_no")
 
 
 def export_training_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +144,7 @@ def promote_model(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_folder(spark, "registry")
     new.write.parquet(f"{folder}/registry")
     stored = spark.read.parquet(f"{folder}/registry")
-    SM.model_f1(met).join(stored.where("is_active").select("model_id"), "model_id") \
+    stored.where("is_active").select("model_id").join(SM.model_f1(met), "model_id", "left").fillna(0.0) \
         .write.parquet(f"{folder}/active")
     return stored
 

@@ -1,7 +1,7 @@
 """The vehicle stream: decode frames, detect, count, append one row per frame.
 
-Replays of a message are removed with a watermark on broker time, so the
-de-duplication state stays bounded. Each micro-batch's rows go to their own
+Replays of a message are dropped by its key, however late they or any other
+messages arrive. Each micro-batch's rows go to their own
 folder (a replayed micro-batch replaces its output) and the rows per batch
 come from an observation of the write.
 """
@@ -12,20 +12,19 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from streamward.operators import vehicles as V
-from streamward.schemas import MESSAGE_KEY
-from streamward.streaming.common import write_batch
+from streamward.operators.transactions import drop_replays
+from streamward.streaming.common import drop_delivered, remember_delivered, write_batch
 
 
-def start_vehicle_stream(messages: DataFrame, root: str, replay_window: str = "1 hour",
+def start_vehicle_stream(messages: DataFrame, root: str,
                          detector_factory=V.comment_detector, available_now: bool = True):
     spark = messages.sparkSession
-    unique = (messages.withWatermark("msg_ts", replay_window)
-                      .dropDuplicatesWithinWatermark(MESSAGE_KEY))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        parsed = V.parse_frames(batch).persist()
+        fresh = drop_delivered(drop_replays(batch), f"{root}/delivered", batch_id)
+        parsed = V.parse_frames(fresh).persist()
         accepted = parsed.where("_ok").select(
             "partition", "offset", "msg_ts", "camera_id", "timestamp", "video_name", "frame_id",
             "frame_data")
@@ -37,9 +36,10 @@ def start_vehicle_stream(messages: DataFrame, root: str, replay_window: str = "1
         write_batch(counts, f"{root}/counts", batch_id)
         spark.createDataFrame([(batch_id, obs.get["rows"])], "batch_id bigint, rows bigint") \
             .write.mode("overwrite").parquet(f"{root}/progress/batch_id={batch_id}")
+        remember_delivered(parsed, f"{root}/delivered", batch_id)
         parsed.unpersist()
 
-    writer = unique.writeStream.foreachBatch(handle).option("checkpointLocation",
+    writer = messages.writeStream.foreachBatch(handle).option("checkpointLocation",
                                                             f"{root}/checkpoint")
     if available_now:
         writer = writer.trigger(availableNow=True)
