@@ -41,10 +41,10 @@ def drop_leaked(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Packed token ids per document, and whether they decode to the same text."""
     ranks = queries.tokenizer_file(queries.RANK_FILE)
-    ids = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"),
-                      bpe.encoded(ranks, docs["text"]).alias("ids"))
-    return ids.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids",
-                      (bpe.decoded(ranks, ids["ids"]) == F.col("text").cast("binary")).alias("round_trip"))
+    both = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"),
+                       bpe.encoded_and_decoded(ranks, docs["text"]).alias("t")).select("doc_id", "text", "t.*")
+    return both.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids",
+                       (F.col("decoded") == F.col("text").cast("binary")).alias("round_trip"))
 
 
 STAGES = [("toxicity", drop_toxic), ("exact dedup", drop_exact_copies),

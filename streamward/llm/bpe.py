@@ -189,8 +189,8 @@ def encoded(ranks: bytes, text: Column, pattern: str = SPLIT_PATTERN) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = encoder_of(ranks, pattern)
         for texts in batches:
-            yield pa.array([ids.astype("<u4").tobytes() for part in in_slices(texts)
-                            for ids in encoder.encode(part)], pa.binary())
+            for part in in_slices(texts):
+                yield pa.array([ids.astype("<u4").tobytes() for ids in encoder.encode(part)], pa.binary())
 
     return encode(text)
 
@@ -206,3 +206,20 @@ def decoded(ranks: bytes, ids: Column) -> Column:
                             for p in packed], pa.binary())
 
     return decode(ids)
+
+
+def encoded_and_decoded(ranks: bytes, text: Column, pattern: str = SPLIT_PATTERN) -> Column:
+    """A struct of the packed ids and the bytes decoded from them, made by one worker per task."""
+
+    @F.arrow_udf("ids binary, decoded binary")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = encoder_of(ranks, pattern)
+        tokens = {i: token for token, i in encoder.merger.ranks.items()}
+        for texts in batches:
+            for part in in_slices(texts):
+                packed = [ids.astype("<u4").tobytes() for ids in encoder.encode(part)]
+                back = [b"".join(map(tokens.__getitem__, np.frombuffer(p, "<u4").tolist())) for p in packed]
+                yield pa.StructArray.from_arrays([pa.array(packed, pa.binary()), pa.array(back, pa.binary())],
+                                                 names=["ids", "decoded"])
+
+    return both(text)

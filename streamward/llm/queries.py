@@ -59,8 +59,7 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts, and digests of each document's ids and of the text decoded from them."""
     docs, ranks = read_table(spark, data_dir, "documents"), tokenizer_file(RANK_FILE)
-    ids = docs.select("doc_id", bpe.encoded(ranks, docs["text"]).alias("ids"))
-    both = ids.select("doc_id", "ids", bpe.decoded(ranks, ids["ids"]).alias("decoded"))
+    both = docs.select("doc_id", bpe.encoded_and_decoded(ranks, docs["text"]).alias("t")).select("doc_id", "t.*")
     return both.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                        F.sha2("ids", 256).alias("ids_sha256"),
                        F.sha2("decoded", 256).alias("decoded_sha256"))

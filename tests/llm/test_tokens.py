@@ -34,3 +34,12 @@ def test_token_counts(spark, sf0001):
     stored = spark.read.parquet(f"{sf0001}/documents.parquet").select("text")
     for r in made.union(stored).select("text", token_counts.token_count(definition, F.col("text")).alias("n")).collect():
         assert r.n == len(library.encode(r.text or "", add_special_tokens=False).ids)
+
+
+def test_round_trip_in_one_step(spark):
+    ranks = queries.tokenizer_file(queries.RANK_FILE)
+    made = spark.createDataFrame([(t,) for t in texts()], "text string")
+    both = made.select("text", bpe.encoded(ranks, F.col("text")).alias("ids"),
+                       bpe.encoded_and_decoded(ranks, F.col("text")).alias("t"))
+    assert both.where("ids != t.ids OR t.decoded != CAST(coalesce(text, '') AS BINARY)").count() == 0
+    assert both.where("t.ids IS NOT NULL").count() == len(texts())
