@@ -33,11 +33,13 @@ NUMBER, NAME, UNIT = "0n", "0a", "0u"
 def template_words(text: Column, values: bool = False) -> Column:
     """The words of a text in lower case with placeholders; ``values`` keeps each value after its mark."""
     kept = "$0" if values else ""
-    text = F.regexp_replace(text, r"(?<=\d)[.,:/](?=\d)", "")
+    # Each pattern first tests the character it starts with, so that most places are passed over quickly.
+    text = F.regexp_replace(text, r"[.,:/](?<=\d.)(?=\d)", "")
     # A capital after a lower-case word inside a sentence starts a name.
-    text = F.regexp_replace(text, r"(?<=[\p{Ll},;] )\p{Lu}\p{Ll}+", NAME + kept)
-    text = F.regexp_replace(text, rf"(?<=\d ?)\b(?:{UNITS})\b", UNIT + kept)
-    text = F.regexp_replace(text, r"(?<![\p{L}\d])[1-9]\d*|(?<![\p{L}\d])0(?![anu\d])\d*", NUMBER + kept)
+    text = F.regexp_replace(text, r"(?=\p{Lu})(?<=[\p{Ll},;] )\p{Lu}\p{Ll}+", NAME + kept)
+    text = F.regexp_replace(text, rf"(?<number>\d ?)\b(?<unit>{UNITS})\b",
+                            "${number}" + UNIT + ("${unit}" if values else ""))
+    text = F.regexp_replace(text, r"(?=\d)(?<![\p{L}\d])(?:[1-9]\d*|0(?![anu\d]))", NUMBER + kept)
     words = F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}\d]+", " ")), " ")
     return F.filter(words, lambda w: w != "")
 
@@ -51,7 +53,8 @@ def template_windows(words: Column) -> Column:
 
 def _slots(table: DataFrame, name: str) -> DataFrame:
     """Values by place: (<name>_id, <name>_place, kind, <name>_value)."""
-    return (table.select(f"{name}_id", F.posexplode("words").alias(f"{name}_place", "word"))
+    # The outer form keeps Spark from testing every text for words before it picks the wanted documents.
+    return (table.select(f"{name}_id", F.posexplode_outer("words").alias(f"{name}_place", "word"))
             .where(F.col("word").rlike("^0[anu]."))
             .select(f"{name}_id", f"{name}_place", F.substring("word", 1, 2).alias("kind"),
                     F.substring("word", 3, 1000).alias(f"{name}_value")))
