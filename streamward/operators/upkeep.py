@@ -8,7 +8,10 @@ snapshots with a ledger of applied batches for idempotent merges.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from streamward.functions.ordering import top_n
@@ -143,45 +146,50 @@ def check_constraints(raw: DataFrame, pred: DataFrame, log: DataFrame,
 
 
 class _SnapshotStore:
-    """A table kept as copy-on-write snapshots plus the ids of applied batches.
+    """A table kept as copy-on-write snapshots, with a ledger of the merged batches.
 
-    Each merge writes a new snapshot folder holding the merged rows and the
-    batch ledger, so a batch id already in the ledger is skipped and a
-    repeated delivery changes nothing.
+    Each merge writes the merged rows to a new folder and then adds one row to the
+    ledger, which makes the snapshot current. A store opened again continues from the
+    ledger: a merge that failed half-way has no row there, so it can be repeated, and a
+    batch that has one changes nothing.
     """
 
-    key: str = ""
     schema: str = ""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.version = 0
-        self.applied: set[str] = set()
 
-    def _current(self) -> DataFrame:
-        if self.version == 0:
+    def _ledger(self) -> DataFrame:
+        schema = "version long, snapshot string, batch_id string"
+        try:
+            return self.spark.read.schema(schema).parquet(f"{self.folder}/ledger")
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], schema)
+
+    def _rows(self, newest: Row | None) -> DataFrame:
+        if newest is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.parquet(f"{self.folder}/v{self.version}/data")
+        return self.spark.read.parquet(f"{self.folder}/{newest['snapshot']}")
 
-    def _applied(self) -> set[str]:
-        if self.version == 0:
-            return set()
-        rows = self.spark.read.parquet(f"{self.folder}/v{self.version}/ledger").collect()
-        return {r["batch_id"] for r in rows}
+    def _newest(self) -> Row | None:
+        return self._ledger().orderBy(F.desc("version")).first()
+
+    def _current(self) -> DataFrame:
+        return self._rows(self._newest())
 
     def merge(self, batch: DataFrame, batch_id: str) -> bool:
         """Merge one batch; returns False when the batch was already applied."""
-        applied = self._applied()
-        if batch_id in applied:
+        if not self._ledger().where(F.col("batch_id") == batch_id).isEmpty():
             return False
-        merged = self._combine(self._current(), self._aggregate(batch))
-        nxt = self.version + 1
-        merged.write.parquet(f"{self.folder}/v{nxt}/data")
-        ledger = sorted(applied | {batch_id})
-        self.spark.createDataFrame([(b,) for b in ledger], "batch_id string") \
-            .write.parquet(f"{self.folder}/v{nxt}/ledger")
-        self.version = nxt
+        newest = self._newest()
+        version = newest["version"] + 1 if newest else 1
+        snapshot = f"v{version}-{uuid.uuid4().hex[:12]}"
+        self._combine(self._rows(newest), self._aggregate(batch)).write.parquet(f"{self.folder}/{snapshot}")
+        entry = self.spark.createDataFrame([(version, snapshot, batch_id)], self._ledger().schema)
+        entry.coalesce(1).write.mode("append").parquet(f"{self.folder}/ledger")
         return True
 
     def _aggregate(self, batch: DataFrame) -> DataFrame:
@@ -194,7 +202,6 @@ class _SnapshotStore:
 class ProfileStore(_SnapshotStore):
     """Per-user profiles: counts add up, the latest score wins by (time, partition, offset)."""
 
-    key = "user_id"
     schema = ("user_id string, total_transactions int, fraud_attempts int, "
               "last: struct<processed_at: timestamp, partition: int, offset: bigint, "
               "fraud_score: double>")
@@ -227,7 +234,6 @@ class ProfileStore(_SnapshotStore):
 class DailyStatsStore(_SnapshotStore):
     """Per-date statistics kept as sums so touched dates merge exactly."""
 
-    key = "stat_date"
     schema = ("stat_date date, total bigint, frauds bigint, score_sum double, "
               "max_fraud_score double, created_at timestamp")
 

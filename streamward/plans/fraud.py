@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamward.functions.ordering import BUCKET, bucket_width, top_n
+from streamward.operators import behaviour
 from streamward.operators import fraud_reports as R
+from streamward.operators import model_reports
 from streamward.operators import transactions as T
 from streamward.operators import upkeep as U
 from streamward.session import stage, use_utc, work_folder
@@ -370,7 +372,37 @@ def jdbc_result_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Drift
+# Models and drift
+
+
+def velocity_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How busy each transaction's user was before it, and earlier frauds on its device."""
+    d = T.decode_transactions(messages(spark, data_dir))
+    return behaviour.velocity_features(stage(
+        d.select("partition", "offset", "event_ts", "user_id", "device_id", "fraud_bool"), "events"))
+
+
+def compare_fraud_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every stored model on the labelled messages that came after the last training."""
+    table = read_table(spark, data_dir, "score_models")
+    trained = table.select("model_version", "trained_at").collect()
+    models = [load_score_model(table, r["model_version"]) for r in trained]
+    d = T.decode_transactions(messages(spark, data_dir).where(
+        F.col("msg_ts") >= F.lit(max(r["trained_at"] for r in trained))))
+    return model_reports.model_quality(d.where("fraud_bool IS NOT NULL"), models)
+
+
+def model_score_drift(spark: SparkSession, data_dir: str, model_version: str | None = None) -> DataFrame:
+    """Daily scores of a model, by default the newest, beside those of its training period."""
+    table = read_table(spark, data_dir, "score_models")
+    chosen = table if model_version is None else table.where(F.col("model_version") == model_version)
+    row = chosen.orderBy(F.desc("trained_at"), F.desc("model_version")).first()
+    if row is None:
+        raise ValueError(f"score model {model_version!r} not found")
+    score = T.fraud_score(load_score_model(table, row["model_version"]))
+    d = T.decode_transactions(messages(spark, data_dir))
+    return model_reports.score_drift(
+        d.select(F.col("msg_ts").alias("processed_at"), score.alias("fraud_score")), row["trained_at"])
 
 
 def rule_hits_by_day(spark: SparkSession, data_dir: str) -> DataFrame:

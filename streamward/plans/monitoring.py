@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from streamward.functions.timecols import floor_to
 from streamward.operators import logs as L
 from streamward.operators import monitoring as M
-from streamward.session import use_utc
+from streamward.session import stage, use_utc
 from streamward.sources.tables import read_table
 
 
@@ -61,6 +61,13 @@ def request_rate_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
                                               "series")
 
 
+def service_overview(spark: SparkSession, data_dir: str, by: tuple[str, ...] = ("job",)) -> DataFrame:
+    """Requests, server errors and 95th-percentile latency per service and five minutes."""
+    metrics = ["http_requests_total", "http_request_duration_seconds_bucket"]
+    rates = stage(M.counter_rate(samples(spark, data_dir), 300, 300, metrics), "request-rates")
+    return M.service_overview(rates, *metrics, list(by)).withColumnRenamed("quantile", "p95_seconds")
+
+
 def cpu_busy_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     rates = M.counter_rate(samples(spark, data_dir), 60, 60, ["node_cpu_seconds_total"])
     mode = M.label_value(F.col("labels"), "mode")

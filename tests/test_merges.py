@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from streamward.operators import fraud_reports as FR
 from streamward.operators import upkeep as U
 
@@ -32,3 +34,22 @@ def test_profile_and_daily_merges_are_idempotent(spark, tmp_path):
     got_avg = {r[0]: r[1] for r in daily.read().select("stat_date", "avg_fraud_score").collect()}
     for r in FR.daily_statistics(whole).select("stat_date", "avg_fraud_score").collect():
         assert abs(got_avg[r[0]] - r[1]) < 1e-12
+
+
+def test_reopened_table_continues_after_a_failed_merge(spark, tmp_path):
+    batch = spark.createDataFrame(_rows(0, 20, lambda i: f"u{i % 3}"), SCHEMA)
+    folder = str(tmp_path / "p")
+    U.ProfileStore(spark, folder).merge(batch, "a")
+
+    class Failing(U.ProfileStore):
+        def _ledger(self):
+            if any(p.name.startswith("v2") for p in (tmp_path / "p").iterdir()):
+                raise OSError("made-up failure after the rows are written")
+            return super()._ledger()
+
+    with pytest.raises(OSError, match="made-up failure"):
+        Failing(spark, folder).merge(batch, "b")
+    again = U.ProfileStore(spark, folder)
+    assert again.read().agg({"total_transactions": "sum"}).first()[0] == 20
+    assert not again.merge(batch, "a") and again.merge(batch, "b")
+    assert U.ProfileStore(spark, folder).read().agg({"total_transactions": "sum"}).first()[0] == 40
