@@ -286,11 +286,10 @@ def batch_scope_features(decoded: DataFrame, batch: Column, numeric: list[str],
         first = (d.groupBy("batch_id", F.col(f).alias("_v"))
                   .agg(F.min(F.struct("partition", "offset")).alias("_first")))
         w = Window.partitionBy("batch_id").orderBy("_first")
-        codes = first.select("batch_id", "_v", (F.row_number().over(w) - 1).cast("int")
+        codes = first.select(F.col("batch_id").alias("_b"), "_v", (F.row_number().over(w) - 1).cast("int")
                              .alias(f"{f}_code"))
-        out = (out.join(codes, (out["batch_id"] == codes["batch_id"])
-                        & out[f].eqNullSafe(codes["_v"]), "left")
-                  .drop(codes["batch_id"]).drop("_v"))
+        out = out.join(codes, (F.col("batch_id") == F.col("_b")) & F.col(f).eqNullSafe(F.col("_v")),
+                       "left").drop("_b", "_v")
     return out
 
 

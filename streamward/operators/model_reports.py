@@ -1,4 +1,4 @@
-"""Reports that compare scoring models and watch the one in use.
+"""Other ways to apply scoring models: compare them, watch the one in use, score by batch statistics.
 
 Scores are ranked exactly without ordering all rows in one task: equal scores are
 counted first, then summed within narrow score bins, and each bin is shifted by the
@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamward.functions.timecols import utc_date
-from streamward.operators.transactions import fraud_score
+from streamward.operators.fraud_reports import batch_scope_features
+from streamward.operators.transactions import fraud_score, transaction_id
+from streamward.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from streamward.sources.scoremodel import ScoreModel
 
 #: Equal parts of the score range that are ranked separately.
@@ -76,3 +78,24 @@ def score_drift(predictions: DataFrame, trained_at: datetime) -> DataFrame:
     return days.withColumn("trained", trained).where("stat_date IS NOT NULL").select(
         "stat_date", "n", "mean_score", "p90_score", F.col("trained.mean_score").alias("train_mean"),
         F.col("trained.p90_score").alias("train_p90"))
+
+
+def score_by_batch(decoded: DataFrame, batch: Column, model: ScoreModel) -> DataFrame:
+    """Scores with missing values and category codes taken from each batch instead of from the model.
+
+    Messages are numbered within their batch by (partition, offset): within each partition first,
+    then shifted by the counts of the partitions before it.
+    """
+    prepared = batch_scope_features(decoded, batch, NUMERIC_FEATURES, CATEGORICAL_FEATURES)
+    scaled = [(F.col(f"{s.name}_code" if s.name in CATEGORICAL_FEATURES else s.name).cast("double") - s.center)
+              / s.divisor for s in model.features]
+    in_partition = Window.partitionBy("batch_id", "partition").orderBy("offset")
+    before = Window.partitionBy("batch_id").orderBy("partition").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (decoded.groupBy(batch.alias("batch_id"), "partition").agg(F.count("*").alias("rows"))
+              .select("batch_id", "partition", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("start")))
+    scores = (prepared.withColumn("fraud_score", fraud_score(model, scaled))
+              .withColumn("place", F.row_number().over(in_partition) - 1).join(starts, ["batch_id", "partition"]))
+    return scores.select(
+        "partition", "offset", "batch_id",
+        transaction_id(F.col("batch_id"), F.col("start") + F.col("place")).alias("transaction_id"),
+        (F.col("fraud_score") > 0.5).cast("int").alias("prediction"), "fraud_score")

@@ -144,10 +144,10 @@ def scaled_features(model: ScoreModel) -> list[Column]:
     return zs
 
 
-def fraud_score(model: ScoreModel) -> Column:
-    """Logistic score ``1 / (1 + exp(-(intercept + sum(weight * z))))``."""
+def fraud_score(model: ScoreModel, scaled: list[Column] | None = None) -> Column:
+    """Logistic score ``1 / (1 + exp(-(intercept + sum(weight * z))))``; z is ``scaled`` where given."""
     logit = F.lit(model.intercept)
-    for spec, z in zip(model.features, scaled_features(model)):
+    for spec, z in zip(model.features, scaled or scaled_features(model)):
         logit = logit + F.lit(spec.weight) * z
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-logit))
 

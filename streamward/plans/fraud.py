@@ -24,8 +24,9 @@ from streamward.plans import vehicles as vehicle_plans
 from streamward.sources import jdbc
 from streamward.sources.tables import read_table, table_path
 from streamward.streaming import live
-from streamward.streaming.common import read_file_stream, run_available
-from streamward.streaming.fraud import FraudSinks, live_fraud_counts, start_fraud_stream
+from streamward.streaming.common import publish_stream, read_file_stream, run_available
+from streamward.streaming.fraud import (FraudSinks, alert_messages, live_fraud_counts, read_alert_messages,
+                                        start_fraud_stream)
 from streamward.streaming.fraud import batch_counts as stream_batch_counts
 
 
@@ -157,6 +158,13 @@ def batch_scope_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("partition", "offset", "batch_id", "velocity_24h", "payment_type_code")
 
 
+def score_with_batch_features(spark: SparkSession, data_dir: str, model_version: str = "v1") -> DataFrame:
+    """Scores prepared from each hour's own means and category codes."""
+    d = stage(T.decode_transactions(messages(spark, data_dir)), "decoded")
+    hour = F.floor(F.unix_micros("msg_ts") / F.lit(3_600_000_000)).cast("long")
+    return model_reports.score_by_batch(d, hour, model(spark, data_dir, model_version))
+
+
 # --------------------------------------------------------------------------
 # Reports
 
@@ -346,6 +354,18 @@ def batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_batch_counts(spark, run_fraud_stream(spark, data_dir))
 
 
+def forward_alerts(spark: SparkSession, data_dir: str, root: str | None = None,
+                   source: str | None = None) -> DataFrame:
+    """Publish high-score alerts as JSON messages and read them back.
+
+    Called again with the same ``root``, the stream continues after the messages it has read.
+    """
+    root = root or work_folder(spark, "forward-alerts")
+    stream = read_file_stream(spark, source or table_path(data_dir, "txn_messages"), messages(spark, data_dir).schema)
+    run_available(publish_stream(alert_messages(stream, model(spark, data_dir)), f"{root}/checkpoint", f"{root}/alerts"))
+    return read_alert_messages(spark.read.text(f"{root}/alerts"))
+
+
 def live_fraud_per_minute(spark: SparkSession, data_dir: str, delay: str = "2 minutes"
                           ) -> DataFrame:
     use_utc(spark)

@@ -56,3 +56,12 @@ def test_frames_out_of_order(spark, sf0001, tmp_path):
         read_file_stream(spark, source, messages.schema, max_files_per_trigger=1), root))
     columns = ["partition", "offset", "camera_id", "count", "vehicle_type", "frame_time", "error"]
     assert same(spark.read.parquet(f"{root}/counts").select(columns), vehicles.vehicle_counts(spark, sf0001).select(columns))
+
+
+def test_forwarded_alerts_continue_after_a_restart(spark, sf0001, tmp_path):
+    messages, source = fraud.messages(spark, sf0001), str(tmp_path / "topic")
+    for parts in ([0, 1], [2, 0]):
+        deliver(messages, source, parts)
+        found = fraud.forward_alerts(spark, sf0001, str(tmp_path / "job"), source)
+    alerts = fraud.score_transactions(spark, sf0001).where("fraud_score > 0.8")
+    assert alerts.count() > 0 and same(found.select("partition", "offset"), alerts.select("partition", "offset"))

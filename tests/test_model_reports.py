@@ -1,11 +1,14 @@
 """Behaviour features, model comparison and drift against plain loops over small made-up rows."""
 
 import datetime as dt
+import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from streamward.operators import behaviour, model_reports
+from streamward.schemas import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from streamward.sources.scoremodel import FeatureSpec, ScoreModel
 
 T0 = dt.datetime(2026, 3, 1)
@@ -57,3 +60,17 @@ def test_drift_separates_training_period_and_days(spark):
         (2, 2, 0.6, 0.7, 0.2, 0.3), (4, 1, 0.9, 0.9, 0.2, 0.3)]
     untrained = model_reports.score_drift(scores, T0).collect()
     assert len(untrained) == 3 and {(r[4], r[5]) for r in untrained} == {(None, None)}
+
+
+def test_batch_scores_use_the_batch_alone(spark):
+    fields = {**{f: "double" for f in NUMERIC_FEATURES}, **{f: "string" for f in CATEGORICAL_FEATURES}}
+    # (batch, partition, offset, income, payment_type); all other features are null.
+    rows = [(7, 1, 0, 4.0, "x"), (7, 0, 9, None, "y"), (7, 0, 3, 2.0, None), (8, 0, 10, None, "x")]
+    df = spark.createDataFrame(rows, "b long, partition int, offset long, income double, payment_type string")
+    df = df.select("*", *(F.lit(None).cast(t).alias(f) for f, t in fields.items() if f not in df.columns),
+                   F.lit(T0).alias("event_ts"), F.lit("s").alias("source_id"))
+    model = ScoreModel("m", 0.0, (FeatureSpec("income", "numeric", 1.0, 0.0, 1.0),
+                                  FeatureSpec("payment_type", "categorical", 0.0, 2.0, 1.0)))
+    got = {(r["batch_id"], r["transaction_id"].split("_", 1)[1]): math.log(r["fraud_score"] / (1 - r["fraud_score"]))
+           for r in model_reports.score_by_batch(df, F.col("b"), model).collect()}
+    assert got == pytest.approx({(7, "s_7_0"): 1.0, (7, "s_7_1"): 2.5, (7, "s_7_2"): 4.0, (8, "s_8_0"): -1.0})
