@@ -260,11 +260,10 @@ def monthly_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write predictions, rule hits and alerts by month, sorted; return predictions read back."""
     s = stage(scored(spark, data_dir), "scored")
     pred = T.prediction_records(s)
-    archive = pred.join(s.select("transaction_id", "source_id", "event_ts", "msg_ts"),
-                        "transaction_id").select(
+    archive = s.select(
         "transaction_id", "prediction", "fraud_score",
-        F.coalesce("source_id", F.lit("SRC")).alias("source_id"),
-        F.col("event_ts").alias("event_time"), "processed_at", F.col("msg_ts").alias("ingest_ts"))
+        F.coalesce("source_id", F.lit("SRC")).alias("source_id"), F.col("event_ts").alias("event_time"),
+        F.col("msg_ts").alias("processed_at"), F.col("msg_ts").alias("ingest_ts"))
     root = work_folder(spark, "monthly")
     U.write_monthly(archive, f"{root}/predictions", "processed_at", ["transaction_id"])
     U.write_monthly(T.rule_log(s), f"{root}/rule_log", "triggered_at", ["transaction_id", "rule_id"])
