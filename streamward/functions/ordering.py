@@ -5,7 +5,7 @@ without a partition key would do that in a single task. Instead the offsets
 are cut into fixed-width buckets: rows are numbered inside each bucket, and
 each bucket is shifted by the row counts of the buckets before it. The bucket
 width comes from the offset span, so the bucket table stays under a fixed
-size and is safe to broadcast; every step is deterministic, so a retried task
+size per topic partition; every step is deterministic, so a retried task
 recomputes the same numbers.
 """
 
@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 
 # Upper bound on the number of offset buckets (rows of the broadcast table).
 MAX_BUCKETS = 1 << 16
-# Upper bound on the number of groups (for messages: topic partitions).
-MAX_GROUPS = 100_000
 
 
 BUCKET = "_bucket"
@@ -29,14 +27,10 @@ def bucket_width(df: DataFrame, group: str, offset: str, max_buckets: int = MAX_
     """Offset bucket width that keeps the number of (group, bucket) pairs bounded.
 
     Reads only the two key columns (a cheap scan, or the input's own small
-    min/max per group); one row per group reaches the driver.
+    min/max per group); only their sum reaches the driver.
     """
-    spans = (df.groupBy(group).agg(F.min(offset).alias("lo"), F.max(offset).alias("hi"))
-               .limit(MAX_GROUPS + 1).collect())
-    if len(spans) > MAX_GROUPS:
-        raise ValueError(f"more than {MAX_GROUPS} groups to number")
-    span = sum(int(r["hi"]) - int(r["lo"]) + 1 for r in spans if r["lo"] is not None)
-    return max(1, math.ceil(span / max_buckets))
+    spans = df.groupBy(group).agg((F.max(offset) - F.min(offset) + 1).alias("span"))
+    return max(1, math.ceil((spans.agg(F.sum("span")).first()[0] or 0) / max_buckets))
 
 
 def with_bucket(df: DataFrame, offset: str, width: int) -> DataFrame:
@@ -63,7 +57,7 @@ def with_position(df: DataFrame, order: list[str], name: str = "position",
     before = Window.orderBy(group, BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select(group, BUCKET,
                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
-    out = numbered.join(F.broadcast(starts), [group, BUCKET]).withColumn(
+    out = numbered.join(starts, [group, BUCKET]).withColumn(
         name, (F.col("_start") + F.col("_rn") - 1).cast("long"))
     return out.drop(BUCKET, "_rn", "_start")
 
