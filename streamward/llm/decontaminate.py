@@ -1,9 +1,10 @@
 """Find benchmark items that leaked into documents, also with their values changed.
 
 Numbers, names and units are replaced by typed placeholders, so that a question
-asked again about other people and quantities gives the same template. Windows
-of five template words are hashed and joined between items and documents. A
-document holds an item when it has at least 0.8 of the item's distinct windows
+asked again about other people and quantities gives the same template. A capitalised
+word that opens a sentence counts as a name unless the texts mostly write it in lower
+case. Windows of five template words are hashed and joined between items and documents.
+A document holds an item when it has at least 0.8 of the item's distinct windows
 and the values fit together: within one passage, each value of the item must be
 replaced by the same value of the document throughout, in at least 0.8 of its uses.
 
@@ -15,6 +16,9 @@ count as empty, equal items are reported each, and other columns are ignored.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+from zlib import crc32
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,22 +32,69 @@ UNITS = ("mm|cm|m|km|in|ft|mi|miles?|mg|g|kg|lbs?|oz|ml|l|litres?|liters?|s|sec|
          "|days?|weeks?|months?|years?|km/h|mph|dollars?|euros?|cents?|percent")
 #: Template words start with these marks where a value stood; a digit never starts another word.
 NUMBER, NAME, UNIT = "0n", "0a", "0u"
+#: Stands before a capitalised word that opens a sentence, until it is known to be a name or not.
+OPENER = "0o"
+
+
+def _among(words: Iterable[str]) -> Callable[[Column], Column]:
+    """A test whether a word is one of ``words``, by a hash table that is part of the expression."""
+    words = set(words)
+    slots = [" "] * (len(words) + 1)
+    for word in words:
+        slots[crc32(word.encode()) % len(slots)] += f"{word} "
+    table = F.split(F.lit("\n".join(slots)), "\n")
+    return lambda word: F.contains(F.get(table, (F.crc32(word.cast("binary")) % len(slots)).cast("int")),
+                                   F.concat(F.lit(" "), word, F.lit(" ")))
 
 
-def template_words(text: Column, values: bool = False) -> Column:
-    """The words of a text in lower case with placeholders; ``values`` keeps each value after its mark."""
+def _marked_words(text: Column, values: bool) -> Column:
+    """The words of a text in lower case with placeholders, and sentence openers after their mark."""
     kept = "$0" if values else ""
     # Each pattern first tests the character it starts with, so that most places are passed over quickly.
     text = F.regexp_replace(text, r"[.,:/](?<=\d.)(?=\d)", "")
     # A capital after a lower-case word inside a sentence starts a name.
-    text = F.regexp_replace(text, r"(?=\p{Lu})(?<=[\p{Ll},;] )\p{Lu}\p{Ll}+", NAME + kept)
+    text = F.regexp_replace(text, r"(?=\p{Lu})(?<=[\p{Ll},;] )\p{Lu}\p{Ll}\p{L}*", NAME + kept)
+    text = F.regexp_replace(text, r"(?=\p{Lu})(?<![\p{L}\d])\p{Lu}\p{Ll}\p{L}*", OPENER + "$0")
     text = F.regexp_replace(text, rf"(?<number>\d ?)\b(?<unit>{UNITS})\b",
                             "${number}" + UNIT + ("${unit}" if values else ""))
-    text = F.regexp_replace(text, r"(?=\d)(?<![\p{L}\d])(?:[1-9]\d*|0(?![anu\d]))", NUMBER + kept)
+    text = F.regexp_replace(text, r"(?=\d)(?<![\p{L}\d])(?:[1-9]\d*|0(?![anou\d]))", NUMBER + kept)
     words = F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}\d]+", " ")), " ")
     return F.filter(words, lambda w: w != "")
 
 
+def ordinary_words(docs: DataFrame, items: DataFrame) -> set[str]:
+    """The words of the items that are no names where they open a sentence.
+
+    A word that opens a sentence of an item is ordinary when all texts together have it more often in
+    lower case than capitalised inside a sentence. Words that no item has cannot match and need no entry.
+    """
+    found = items.select(F.explode(_marked_words(F.col("text"), values=False)).alias("word")).distinct()
+    words = {row.word for row in found.collect()}
+    openers = {w.removeprefix(OPENER) for w in words if w.startswith(OPENER)}
+    uses = (docs.select("text").union(items.select("text"))
+            .select(F.explode(F.regexp_extract_all(
+                "text", F.lit(r"(?<![\p{L}\d])(?:\p{Ll}+|(?<=[\p{Ll},;] )\p{Lu}\p{Ll}\p{L}*)"), F.lit(0))).alias("use"))
+            .select("use", F.lower("use").alias("word")).where(_among(openers)(F.col("word"))))
+    lower = (uses.groupBy("word").agg(F.sum(F.when(F.col("use") == F.col("word"), 1).otherwise(-1)).alias("more"))
+             .where("more > 0"))
+    return {w for w in words - openers if not w.startswith("0")} | {row.word for row in lower.collect()}
+
+
+def template_words(text: Column, ordinary: Iterable[str], values: bool = False) -> Column:
+    """The words of a text in lower case with placeholders; ``values`` keeps each value after its mark.
+
+    Sentence openers that are not ``ordinary`` are names.
+    """
+    is_ordinary = _among(ordinary)
+
+    def settled(word: Column) -> Column:
+        opener = F.substring(word, len(OPENER) + 1, 1000)
+        name = F.concat(F.lit(NAME), opener) if values else F.lit(NAME)
+        return F.when(~word.startswith(OPENER), word).when(is_ordinary(opener), opener).otherwise(name)
+
+    return F.transform(_marked_words(text, values), settled)
+
+
 def template_windows(words: Column) -> Column:
     """A hash for each run of five template words; none for shorter texts."""
     return let(words, lambda w: F.transform(
@@ -67,11 +118,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id") ->
     """
     docs = docs.select(F.col(id_col).alias("doc_id"), whole_text("text").alias("text"))
     items = benchmark.select("item_id", whole_text("text").alias("text"))
-    windows = stage(items.select("item_id", F.posexplode(template_windows(template_words(F.col("text"))))
+    ordinary = ordinary_words(docs, items)
+    template = template_words(F.col("text"), ordinary)
+    windows = stage(items.select("item_id", F.posexplode(template_windows(template))
                                  .alias("item_start", "template")), "windows")
     needed = windows.groupBy("item_id").agg(F.count_distinct("template").alias("needed"))
     listed = F.broadcast(windows) if windows.count() <= BROADCAST_ROWS else windows
-    found = docs.select("doc_id", F.posexplode(template_windows(template_words(F.col("text"))))
+    found = docs.select("doc_id", F.posexplode(template_windows(template))
                         .alias("doc_start", "template")).join(listed, "template")
     found = stage(found, "matches")
     held = (found.groupBy("doc_id", "item_id").agg(F.count_distinct("template").alias("n"))
@@ -79,7 +132,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id") ->
             .where(F.col("containment") >= SHARE).select("doc_id", "item_id", "containment"))
     held = stage(held, "candidates")
 
-    with_values = template_words(F.col("text"), values=True)
+    with_values = template_words(F.col("text"), ordinary, values=True)
     ours = _slots(keep_ids(docs, held.select("doc_id").distinct())
                   .select("doc_id", with_values.alias("words")), "doc")
     theirs = _slots(items.select("item_id", with_values.alias("words")), "item")

@@ -19,6 +19,20 @@ def test_leaks(spark):
     assert sorted(r.doc_id for r in decontaminate.drop_leaks(docs, items).collect()) == [3, 4, 5, 6]
 
 
+def test_leaks_with_renamed_sentence_openers(spark):
+    # Invented questions; the documents ask them again about other people.
+    item = "Anna has 12 apples. Ben gives her 7 more. Carl takes 4 of them. How many apples does Anna have now?"
+    formal = "Yesterday Mr. Smith sold 3 old lamps. Mr. Jones bought all of them. What did Mr. Jones pay for the lamps?"
+    renamed = item.replace("Anna", "Dora").replace("Ben", "Emil").replace("Carl", "Frida").replace("12", "30")
+    docs = [(1, item), (2, renamed), (3, formal.replace("Smith", "Brown").replace("Jones", "Miller")),
+            (4, "They ask how many there are and what it costs."), (5, "Paris is the capital city of a country."),
+            (6, "so what is the capital city of a country")]
+    items = [(1, item), (2, formal), (3, "What is the capital city?")]
+    found = decontaminate.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                                     spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (2, 1), (3, 2), (6, 3)}
+
+
 def test_licenses(spark):
     rows = [(1, "Licensed under CC-BY-NC 4.0. All rights\nreserved."), (2, "GNU General Public License version 3 or later"),
             (3, None), (4, "cc by cc by"), (5, "the mitten")]
