@@ -15,7 +15,8 @@ Equal strings have to meet without sending the whole corpus around:
    repeated passages. They are cut into pieces of up to sixteen starts, keyed by the bytes that
    all strings of a piece contain. Pieces equal to an earlier one are removed whole as well, and
    what still differs under a common key, next to the very ends, is dealt to shards. Each shard builds a suffix array by Larsson-Sadakane refinement and finds equal strings by
-   Kasai's common prefixes.
+   Kasai's common prefixes. A key with more pieces than a shard should hold has its strings
+   grouped by their hashes instead, over all tasks.
 
 Shards meet by these keys; merging the suffix arrays of all shards pairwise would
 grow with the square of their number.
@@ -31,7 +32,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamward.llm.texts import let, whole_text
@@ -246,34 +247,64 @@ def _left(text: Column, gone: Column) -> Column:
     return cut(text, gone)
 
 
-def _judged(rows: DataFrame) -> DataFrame:
-    """Rows that are ``gone``, as they repeat an earlier one of the same key, and those that others of the key differ from."""
-    same_key = Window.partitionBy("key", "repeated")
-    before = F.lag("cover").over(same_key.orderBy("cover", "doc_id", "start"))
-    return (rows.withColumn("gone", F.col("repeated") | F.coalesce(before == F.col("cover"), F.lit(False)))
-            .withColumn("several", F.min("cover").over(same_key) != F.max("cover").over(same_key))
-            .where("gone OR several"))
+def _judged(rows: DataFrame, name: str) -> DataFrame:
+    """Rows that are ``gone``, as they repeat an earlier one of the same key, and those that others of the key differ from.
 
+    Keys are only aggregated and joined, so that Spark can split one that very many rows share.
+    """
+    rows = stage(rows, name)
+    place, unsure = F.struct("doc_id", "start"), rows.where("NOT repeated")
+    keys = unsure.groupBy("key").agg(F.count("*").alias("n_rows"), (F.min("cover") != F.max("cover")).alias("several"))
+    shared = stage(unsure.join(keys.where("n_rows > 1").drop("n_rows"), "key"), f"{name}-shared")
+    firsts = shared.groupBy("key", "cover").agg(F.min(place).alias("first"))
+    judged = (shared.join(firsts, ["key", "cover"]).withColumn("gone", place != F.col("first"))
+              .where("gone OR several").select(*rows.columns, "gone"))
+    return judged.union(rows.where("repeated").withColumn("gone", F.lit(True)))
+
+
+def _parts(docs: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The bytes of pieces: (doc_id, key, start, part)."""
+    ends = pieces.groupBy("doc_id").agg(F.collect_list(F.struct("key", "start", "n")).alias("pieces"))
+    return docs.join(ends, "doc_id").select("doc_id", F.inline(let(F.col("text").cast("binary"), lambda data: F.transform(
+        "pieces", lambda p: F.struct(p["key"].alias("key"), p["start"].alias("start"), F.substring(
+            data, p["start"] + 1, p["n"] - 1 + LENGTH).alias("part"))))))
+
+
+def _repeats_by_hash(parts: DataFrame) -> DataFrame:
+    """What ``_find_repeats`` finds, for keys with more pieces than one task should hold."""
+    strings = stage(parts.select("doc_id", "key", F.inline(F.transform(
+        F.sequence(F.lit(0), F.octet_length("part") - LENGTH), lambda i: F.struct(
+            (F.col("start") + i).alias("start"), F.xxhash64(F.substring(F.col("part"), i + 1, F.lit(LENGTH))).alias("string"))))),
+        "strings")
+    place = F.struct("doc_id", "start")
+    firsts = strings.groupBy("key", "string").agg(F.min(place).alias("first"))
+    return strings.join(firsts, ["key", "string"]).where(place != F.col("first")).select("doc_id", "start")
 
-def drop_repeated_substrings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: doc_id, n_bytes, n_removed, n_spans (maximal removed runs), kept (the bytes left)."""
+
+def drop_repeated_substrings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                             shard_pieces: int = CHUNK_PIECES) -> DataFrame:
+    """One row per document: doc_id, n_bytes, n_removed, n_spans (maximal removed runs), kept (the bytes left).
+
+    Keys with more than ``shard_pieces`` pieces are not given to one shard.
+    """
     docs = docs.select(F.col(id_col).alias("doc_id"), whole_text(docs[text_col]).alias("text")).where(
         "doc_id IS NOT NULL")
     covers = docs.mapInArrow(
         _find_stretches, "doc_id long, start int, n int, anchor_at int, anchor long, cover long, repeated boolean")
-    # Stretches already known to be repeated only pass through, spread by their place.
-    key = F.when(F.col("repeated"), F.xxhash64("doc_id", "start")).otherwise(F.col("anchor"))
-    judged = stage(_judged(covers.withColumn("key", key)).select("doc_id", "start", "n", "anchor_at", "gone"), "stretches")
+    judged = stage(_judged(covers.withColumnRenamed("anchor", "key"), "covers").select("doc_id", "start", "n", "anchor_at", "gone"), "stretches")
     unsure = judged.where("NOT gone").groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "n", "anchor_at")).alias("spans"))
     pieces = stage(_judged(docs.join(unsure, "doc_id").select("doc_id", F.inline(_pieces(F.col("text"), F.col("spans"))))
-                           .withColumn("repeated", F.lit(False))), "pieces")
-    ends = pieces.where("NOT gone").groupBy("doc_id").agg(F.collect_list(F.struct("key", "start", "n")).alias("pieces"))
-    parts = docs.join(ends, "doc_id").select("doc_id", F.inline(let(F.col("text").cast("binary"), lambda data: F.transform(
-        "pieces", lambda p: F.struct(p["key"].alias("key"), p["start"].alias("start"), F.substring(
-            data, p["start"] + 1, p["n"] - 1 + LENGTH).alias("part"))))))
-    repeats = (parts.repartition("key").sortWithinPartitions("key")
-               .mapInArrow(_find_repeats, "doc_id long, start int").withColumn("n", F.lit(1)))
+                           .withColumn("repeated", F.lit(False)), "cut"), "pieces")
+    open_pieces = pieces.where("NOT gone")
+    crowded = stage(open_pieces.groupBy("key").count().where(F.col("count") > shard_pieces).select("key"), "crowded")
+    few = open_pieces.join(F.broadcast(crowded), "key", "left_anti")
+    repeats = (_parts(docs, few).repartition("key").sortWithinPartitions("key")
+               .mapInArrow(_find_repeats, "doc_id long, start int"))
+    if not crowded.isEmpty():
+        many = open_pieces.join(F.broadcast(crowded), "key", "left_semi")
+        repeats = repeats.union(_repeats_by_hash(_parts(docs, many)))
+    repeats = repeats.withColumn("n", F.lit(1))
     gone = (judged.where("gone").select("doc_id", "start", "n")
             .union(pieces.where("gone").select("doc_id", "start", "n")).union(repeats)
             .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "n"))).alias("gone")))

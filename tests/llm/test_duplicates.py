@@ -27,7 +27,8 @@ def passages(seed=3):
     return [*rows, (80, None), (81, ""), (82, "a" * 500), (83, "ab" * 300), (84, rows[5][1]), (85, "x" + "a" * 300)]
 
 
-def test_repeated_substrings(spark):
+@pytest.mark.parametrize("shard_pieces", [substring_dedup.CHUNK_PIECES, 1])
+def test_repeated_substrings(spark, shard_pieces):
     rows, seen, want = passages(), set(), {}
     for doc, text in rows:
         data = (text or "").encode()
@@ -38,7 +39,7 @@ def test_repeated_substrings(spark):
             seen.add(data[i:i + 100])
         runs = sum(bool(run) for run in bytes(gone).split(b"\0"))
         want[doc] = len(data), sum(gone), runs, bytes(c for c, g in zip(data, gone) if not g)
-    got = substring_dedup.drop_repeated_substrings(frame(spark, rows)).collect()
+    got = substring_dedup.drop_repeated_substrings(frame(spark, rows), shard_pieces=shard_pieces).collect()
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got} == want
 
 
