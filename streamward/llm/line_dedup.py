@@ -1,10 +1,9 @@
 """Remove lines that an earlier document, or the same one, already holds.
 
-Every line is a unit. Its words are compared in lower case with single spaces, as
+Every line that is not blank is a unit, however short. Its words are compared in lower case with single spaces, as
 a 128-bit digest. Digests are grouped over the whole corpus; of equal lines the one
 in the document with the smallest id, and there the first, stays, and the others
-are removed together with their line break. Lines of fewer than ``min_words``
-words are headings and fillers, and always stay.
+are removed together with their line break. Blank lines always stay.
 
 Only digests and places are shuffled to find the copies; a line that a third of all
 documents share is counted before the shuffle, and Spark splits its join.
@@ -24,11 +23,9 @@ from pyspark.sql import functions as F
 from streamward.llm.texts import whole_text
 from streamward.session import stage
 
-MIN_WORDS = 5
 
-
-def lines(text: Column, min_words: int) -> Column:
-    """An array of (start, end, digest) for the lines that count; ``end`` is after the line break."""
+def lines(text: Column) -> Column:
+    """An array of (start, end, digest) for the lines that are not blank; ``end`` is after the line break."""
 
     @F.arrow_udf("array<struct<start:int,end:int,digest:binary>>")
     def units(texts: pa.Array) -> pa.Array:
@@ -38,7 +35,7 @@ def lines(text: Column, min_words: int) -> Column:
             for line in (t.as_py() or "").split("\n"):
                 end = at + len(line) + 1
                 words = line.lower().split()
-                if len(words) >= min_words:
+                if words:
                     starts.append(at)
                     ends.append(end)
                     digests.append(xxhash.xxh3_128_digest(" ".join(words).encode()))
@@ -68,15 +65,14 @@ def without(text: Column, removed: Column) -> Column:
     return cut(text, removed)
 
 
-def drop_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc_id",
-                        text_col: str = "text") -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: doc_id, text (what is left), n_removed, removed.
 
     ``removed`` lists the removed lines by their offsets in the original text, each with the
     document and offset of the line that stays.
     """
     docs = docs.select(F.col(id_col).alias("doc_id"), whole_text(docs[text_col]).alias("text"))
-    units = stage(docs.select("doc_id", F.inline(lines(F.col("text"), min_words))), "lines")
+    units = stage(docs.select("doc_id", F.inline(lines(F.col("text")))), "lines")
     place = F.struct("doc_id", "start")
     repeated = (units.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n"))
                 .where("n > 1").select("digest", "first"))

@@ -49,13 +49,19 @@ def test_repeated_lines(spark):
             (3, f"{line}\n{line}"), (4, None), (5, "")]
     got = {r.doc_id: r for r in line_dedup.drop_repeated_lines(frame(spark, rows)).collect()}
     assert got[1].text == rows[0][1] and got[1].n_removed == 0
-    assert got[2].text == "short line\nend"
-    span = got[2].removed[0]
+    assert got[2].text == "end" and got[2].n_removed == 2
+    span = got[2].removed[1]
     assert (rows[1][1][span.start:span.end], span.first_doc_id, span.first_start) == (f"{line.upper()} \n", 1, 0)
     assert (got[3].text, got[3].n_removed) == ("", 2)
     assert got[4].text == got[5].text == ""
 
 
+def test_repeated_lines_without_spaces(spark):
+    rows = [(1, "今日は天気がいいので散歩に行きます。\n\nMenu"), (2, "Menu\n\n今日は天気がいいので散歩に行きます。\n \n新しい行")]
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(frame(spark, rows)).collect()}
+    assert got == {1: rows[0][1], 2: "\n \n新しい行"}
+
+
 def test_exact_duplicates_and_later_batches(spark):
     index = exact_dedup.new_index(spark)
     rows = [(1, "Same Text"), (7, "same text"), (3, "É"), (4, "é"), (5, None), (6, "")]
