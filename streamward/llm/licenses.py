@@ -31,18 +31,36 @@ NAMED = (
     ("boost", "boost software license", ("1.0",)), ("gfdl", "gnu free documentation license", ("1.1", "1.2", "1.3")),
     ("gpl", "(?:gnu )?general public license", ("1", "2", "3")), ("agpl", "(?:gnu )?affero general public license", ("1", "3")),
     ("lgpl", "(?:gnu )?(?:lesser|library) general public license", ("2", "2.1", "3")),
-    ("mit", "mit license", ()), ("isc", "isc license", ()), ("zlib", "zlib license", ()), ("wtfpl", "wtfpl", ()),
+    ("cc0", "cc0", ("1.0",)), ("0bsd", "0bsd", ()), ("mit", "mit license", ()), ("isc", "isc license", ()), ("zlib", "zlib license", ()), ("wtfpl", "wtfpl", ()),
     ("unlicense", "this is free and unencumbered software released into the public domain", ()),
     ("public-domain", "(?:in|into|to) the public domain", ()), ("copyright", r"copyright (?:c )?(?:19|20)\d\d", ()),
     ("bsd-2-clause", "(?:bsd 2 clause|2 clause bsd)", ()), ("bsd-3-clause", "(?:bsd 3 clause|3 clause bsd)", ()),
     ("bsd-4-clause", "(?:bsd 4 clause|4 clause bsd)", ()), ("bsd", "bsd license", ()),
 )
+#: Wording of licence texts and of the headers that refer to them: label, keyword, words.
+WORDING = (
+    ("mit", "permission", "permission is hereby granted free of charge"),
+    ("boost", "permission", "permission is hereby granted free of charge to any person or organization"),
+    ("ofl", "permission", "permission is hereby granted free of charge to any person obtaining a copy of the font software"),
+    ("isc", "permission", "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee "
+                          "is hereby granted provided that"),
+    ("0bsd", "permission", "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee "
+                           "is hereby granted"),
+    ("bsd", "redistribution", "redistribution and use in source and binary forms"),
+    ("bsd-3-clause", "neither the name", "neither the names? of (?:[^ ]+ ){1,15}may be used to endorse or promote products"),
+    ("bsd-4-clause", "advertising materials", "all advertising materials mentioning features or use of this software must display"),
+    ("zlib", "express or implied", "this software is provided as is without any express or implied warranty in no event will the authors"),
+    ("wtfpl", "want to public license", "do what the fuck you want to public license"),
+)
+#: Tags of SPDX that differ from the label.
+SPDX = {"boost": "bsl"}
 CC_TERMS = {"by": "attribution", "sa": "share ?alike", "nc": "non ?commercial", "nd": "no ?deriv(?:ative)?s"}
 CC_KINDS = ("by", "by-sa", "by-nc", "by-nd", "by-nc-sa", "by-nc-nd")
 #: A rule's keyword is the first of these in its pattern.
 KEYWORDS = ("cc", "creative commons", "apache", "spdx", "gnu", "gpl", "general public", "public domain", "copyright", "mozilla", "eclipse",
             "common development", "artistic", "european union", "open font", "open database", "boost", "mit", "isc",
-            "zlib", "wtfpl", "bsd", "reserved")
+            "zlib", "wtfpl", "bsd", "reserved", "permission", "redistribution", "neither the name", "advertising materials",
+            "express or implied", "want to public license")
 
 
 def rules() -> list[dict]:
@@ -58,6 +76,7 @@ def rules() -> list[dict]:
             number = v.replace(".", " ")
             exact = f"{words} (?:version |v )?v?{number}"
             if label in ("gpl", "lgpl", "agpl"):
+                exact += "" if "." in v else "(?: 0)?"
                 add(f"{label}-{v}-or-later", f"{exact} (?:or|and) (?:any )?later", 0.95, keyword)
                 add(f"{label}-{v}-only", f"{exact} only", 0.95, keyword)
             add(f"{label}-{v}", exact, 0.95, keyword)
@@ -70,8 +89,15 @@ def rules() -> list[dict]:
         versions(f"cc-{kind}", "creative commons " + " ".join(CC_TERMS[t] for t in terms), known)
     for label, words, known in NAMED:
         versions(label, words, known, "general public" if "general public" in words else None)
-        if known:
-            versions(label, f"spdx license identifier {label}", known)
+        versions(label, f"spdx license identifier {SPDX.get(label, label.replace('-', ' '))}", known, "spdx")
+        if label in ("gpl", "lgpl", "agpl"):
+            published = f"{words} as published by the free software foundation (?:either )?version"
+            for v in known:
+                header = f"{published} {v.replace('.', ' ')}(?: 0)?(?: of the license)?"
+                add(f"{label}-{v}-or-later", f"{header} or (?:at your option )?any later version", 0.95, "general public")
+                add(f"{label}-{v}", header, 0.95, "general public")
+    for label, keyword, words in WORDING:
+        add(label, words, 0.95, keyword)
     for label in ("gpl", "lgpl", "agpl"):
         versions(label, f"(?:gnu )?{label}", ("2", "2.1", "3"), "gpl")
     for phrase, label in BASE.items():

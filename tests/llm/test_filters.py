@@ -44,6 +44,22 @@ def test_licenses(spark):
     assert got[5].score == 0 < got[4].score <= 1
 
 
+@pytest.mark.parametrize("text, label", [
+    ("SPDX-License-Identifier: MIT", "mit"), ("SPDX-License-Identifier: ISC", "isc"), ("SPDX-License-Identifier: Zlib", "zlib"),
+    ("SPDX-License-Identifier: Unlicense", "unlicense"), ("SPDX-License-Identifier: CC0-1.0", "cc0-1.0"),
+    ("SPDX-License-Identifier: BSD-3-Clause", "bsd-3-clause"), ("SPDX-License-Identifier: BSL-1.0", "boost-1.0"),
+    ("SPDX-License-Identifier: GPL-2.0-or-later", "gpl-2-or-later"), ("GPL-2.0-or-later", "gpl-2-or-later"),
+    ("LGPL-2.1-only", "lgpl-2.1-only"), ("AGPL-3.0", "agpl-3"),
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software", "mit"),
+    ("Redistribution and use in source and binary forms, with or without modification, are permitted", "bsd"),
+    ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+     "provided that the above copyright notice", "isc"),
+    ("under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the "
+     "License, or (at your option) any later version.", "gpl,gpl-3-or-later")])
+def test_licence_wording_and_tags(spark, text, label):
+    assert licenses.scan(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().labels == label
+
+
 def test_urls(spark):
     rules = [("allow", "org", "/"), ("block", "a.org", "/x/"), ("block", "com", "/de/")]
     pages = [(1, "HTTP://B.A.org/x/1?q"), (2, "http://a.org/y"), (3, "https://ba.org"), (4, "http://spam.net/p/#t"),
