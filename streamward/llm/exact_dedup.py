@@ -49,19 +49,25 @@ class DigestIndex:
         """(text_sha256, keep_id, group_size), one row per distinct text."""
         return self.spark.table(self.table)
 
+    def _append(self, rows: DataFrame) -> None:
+        (rows.repartition(self.buckets, "text_sha256").write.format("parquet").mode("append")
+         .bucketBy(self.buckets, "text_sha256").sortBy("text_sha256").saveAsTable(self.table))
+
+    def missing(self, digests: DataFrame) -> DataFrame:
+        """Rows for the digests of (doc_id, text_sha256) that the index lacks; creates the table if there is none."""
+        new = digests.groupBy("text_sha256").agg(
+            F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+        if not self.spark.catalog.tableExists(self.table):
+            self._append(new.where(F.lit(False)))
+        return new.join(self.rows().select("text_sha256").hint("merge"), "text_sha256", "left_anti")
+
     def add(self, digests: DataFrame) -> None:
         """Append the digests of (doc_id, text_sha256) that the index lacks.
 
         Adding the same batch twice changes nothing, so a failed job can be
         repeated.
         """
-        new = digests.groupBy("text_sha256").agg(
-            F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-        if self.spark.catalog.tableExists(self.table):
-            known = self.rows().select("text_sha256").hint("merge")
-            new = new.join(known, "text_sha256", "left_anti")
-        (new.repartition(self.buckets, "text_sha256").write.format("parquet").mode("append")
-         .bucketBy(self.buckets, "text_sha256").sortBy("text_sha256").saveAsTable(self.table))
+        self._append(self.missing(digests))
 
 
 def judge(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id",

@@ -73,6 +73,14 @@ def test_exact_duplicates_and_later_batches(spark):
     assert index.rows().count() == 5
 
 
+def test_first_batch_is_compared_with_the_index(spark, capsys):
+    index = exact_dedup.new_index(spark)
+    new = index.missing(spark.createDataFrame([(1, "a"), (2, "a")], "doc_id long, text_sha256 string"))
+    new.explain()
+    assert "SortMergeJoin" in (plan := capsys.readouterr().out) and "LeftAnti" in plan
+    assert [tuple(r) for r in new.collect()] == [("a", 2, 2)] and index.rows().count() == 0
+
+
 def test_exact_duplicates_match_sql(spark, sf0001):
     import duckdb
     con = duckdb.connect()
