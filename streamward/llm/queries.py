@@ -13,8 +13,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamward.llm import (bpe, decontaminate, exact_dedup, licenses, line_dedup, simhash, substring_dedup,
-                            toxicity)
+from streamward.llm import (bpe, decontaminate, exact_dedup, language_id, licenses, line_dedup, simhash,
+                            substring_dedup, toxicity)
+from streamward.llm import periodic_runs as periodic
 from streamward.llm import token_counts as tokens
 from streamward.sources.tables import read_table
 
@@ -88,3 +89,29 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document occurs earlier in the corpus in passages of 100 bytes or more."""
     left = substring_dedup.drop_repeated_substrings(read_table(spark, data_dir, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """Runs of repeated words per document: how many, the longest, and digests of all runs and of the text without repeats.
+
+    Of runs equally long, the one that starts first is shown; its columns are null where there is none.
+    """
+    found = docs.select("doc_id", periodic.periodic_runs(docs["text"]).alias("r")).select("doc_id", "r.*")
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(
+        F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period"))))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.start")).alias("start"), "longest.length",
+        (-F.col("longest.period")).alias("period"),
+        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from the languages noted outside the held-out third."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    models = language_id.fit(docs.where(~held_out))
+    told = docs.select("doc_id", held_out.alias("held_out"), language_id.language(models, docs["text"]).alias("t"))
+    return told.select("doc_id", "held_out", F.col("t.lang").alias("lang_pred"), "t.score", "t.accepted", "t.bits_per_letter")
