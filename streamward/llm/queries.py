@@ -13,8 +13,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamward.llm import (bpe, decontaminate, exact_dedup, language_id, licenses, line_dedup, simhash,
-                            substring_dedup, toxicity)
+from streamward.llm import (bpe, decontaminate, exact_dedup, language_id, licenses, line_dedup, ranked_search,
+                            simhash, substring_dedup, toxicity)
 from streamward.llm import periodic_runs as periodic
 from streamward.llm import token_counts as tokens
 from streamward.sources.tables import read_table
@@ -115,3 +115,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     models = language_id.fit(docs.where(~held_out))
     told = docs.select("doc_id", held_out.alias("held_out"), language_id.language(models, docs["text"]).alias("t"))
     return told.select("doc_id", "held_out", F.col("t.lang").alias("lang_pred"), "t.score", "t.accepted", "t.bits_per_letter")
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
