@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamward.session import stage
+from streamward.session import discard, stage
 
 
 def _smallest(pairs: DataFrame) -> DataFrame:
@@ -40,6 +40,7 @@ def component_ids(pairs: DataFrame) -> DataFrame:
         low = _smallest(upper)
         lower = upper.join(low, "a").where("b != low").select(
             F.col("b").alias("a"), F.col("low").alias("b"))
-        stars = stage(lower.union(low.select("a", F.col("low").alias("b"))).distinct(), "links")
+        previous, stars = stars, stage(lower.union(low.select("a", F.col("low").alias("b"))).distinct(), "links")
+        discard(previous)
         before, now = now, _state(stars)
     return stars.select(F.col("a").alias("id"), F.col("b").alias("component_id"))

@@ -8,7 +8,8 @@ DataFrame operations; only digests and ids are shuffled, never texts.
 Texts are equal when they are identical after lower-casing A-Z. A null text
 counts as empty. Of equal texts within a batch the row with the largest id
 stays, unless an earlier batch brought the text: then that batch's row stays.
-Rows that repeat an id together with its text share one verdict. An empty table
+Rows that repeat an id together with its text share one verdict, and ``drop_duplicates`` keeps one
+of them. Rows that share an id but not a text stay together. An empty table
 gives an empty result. Other columns of the input are ignored.
 """
 
@@ -19,7 +20,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamward.llm.texts import fold_ascii, keep_ids, whole_text
+from streamward.llm.texts import fold_ascii, keep_ids, whole_text, without_repeated_rows
 from streamward.session import stage
 
 #: What ``judge`` returns for a fresh index, stated for DuckDB over the table ``documents``.
@@ -81,8 +82,8 @@ def judge(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id",
         F.col(id_col).alias("doc_id"),
         F.sha2(fold_ascii(whole_text(docs[text_col])), 256).alias("text_sha256")), "digests")
     index.add(digests)
-    # A shuffled join rather than a bucketed one: Spark can split it where one text has many copies.
-    known = index.rows().repartition("text_sha256")
+    # What the index has of this batch is stored first: Spark then splits the join where one text has many copies.
+    known = stage(index.rows().join(digests.select("text_sha256").distinct(), "text_sha256", "left_semi"), "known")
     return digests.join(known, "text_sha256").select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
         "text_sha256")
@@ -93,6 +94,15 @@ def new_index(spark: SparkSession) -> DigestIndex:
     return DigestIndex(spark, f"text_digests_{uuid.uuid4().hex[:12]}")
 
 
+def judge_once(docs: DataFrame) -> DataFrame:
+    """``judge`` for documents that no later batch will be compared with: the index goes again."""
+    index = new_index(docs.sparkSession)
+    verdicts = judge(docs, index)
+    index.spark.sql(f"DROP TABLE {index.table}")
+    return verdicts
+
+
 def drop_duplicates(docs: DataFrame, index: DigestIndex) -> DataFrame:
     """The documents whose text appears for the first time, with all their columns."""
+    docs = without_repeated_rows(docs)
     return keep_ids(docs, judge(docs, index).where("kept").select("doc_id"))

@@ -38,7 +38,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which document stays of each set of equal texts."""
-    return exact_dedup.judge(read_table(spark, data_dir, "documents"), exact_dedup.new_index(spark))
+    return exact_dedup.judge_once(read_table(spark, data_dir, "documents"))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,8 +81,8 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that occur earlier in the corpus."""
-    return line_dedup.drop_repeated_lines(read_table(spark, data_dir, "documents"))
+    """Every document without the passages whose lines or sentences occur earlier in the corpus."""
+    return line_dedup.drop_repeated_passages(read_table(spark, data_dir, "documents"))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamward.llm.components import component_ids
-from streamward.llm.texts import keep_ids
+from streamward.llm.texts import keep_ids, without_repeated_rows
 from streamward.session import stage
 
 #: Nodes joined into one parent, and node pairs opened at once.
@@ -196,5 +196,6 @@ def near_duplicates(docs: DataFrame, shingle: int, max_bits: int, id_col: str =
 
 def drop_near_duplicates(docs: DataFrame, shingle: int, max_bits: int) -> DataFrame:
     """The document with the smallest id of each group, with all its columns."""
+    docs = without_repeated_rows(docs)
     found = near_duplicates(docs, shingle, max_bits)
     return keep_ids(docs, found.where("doc_id <=> component_id").select("doc_id"))

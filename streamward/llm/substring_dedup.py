@@ -22,7 +22,7 @@ Shards meet by these keys; merging the suffix arrays of all shards pairwise woul
 grow with the square of their number.
 
 A null text counts as empty. Rows that repeat an id are treated as one place, so what they
-repeat of each other stays; rows without an id are left out. Other columns are ignored.
+repeat of each other stays; rows without an id come last. Other columns are ignored.
 """
 
 from __future__ import annotations
@@ -36,12 +36,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamward.llm.texts import let, whole_text
-from streamward.session import stage
+from streamward.session import discard, stage
 
 LENGTH, ANCHOR, PIECE = 100, 24, 16
 #: Bytes a task looks at together; longer texts are cut with an overlap.
 SLICE, PLACE_BITS = 4_000_000, 23
 CHUNK_PIECES = 20_000
+#: The highest numbers stand for rows without an id.
+LAST_ID, N_WITHOUT_ID = (1 << 63) - 1, 1 << 40
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -247,8 +249,8 @@ def _left(text: Column, gone: Column) -> Column:
     return cut(text, gone)
 
 
-def _judged(rows: DataFrame, name: str) -> DataFrame:
-    """Rows that are ``gone``, as they repeat an earlier one of the same key, and those that others of the key differ from.
+def _judged(rows: DataFrame, name: str, *columns: str) -> DataFrame:
+    """``columns`` of rows that are ``gone``, as they repeat an earlier one of the same key, and those that others of the key differ from.
 
     Keys are only aggregated and joined, so that Spark can split one that very many rows share.
     """
@@ -259,7 +261,9 @@ def _judged(rows: DataFrame, name: str) -> DataFrame:
     firsts = shared.groupBy("key", "cover").agg(F.min(place).alias("first"))
     judged = (shared.join(firsts, ["key", "cover"]).withColumn("gone", place != F.col("first"))
               .where("gone OR several").select(*rows.columns, "gone"))
-    return judged.union(rows.where("repeated").withColumn("gone", F.lit(True)))
+    judged = stage(judged.union(rows.where("repeated").withColumn("gone", F.lit(True))).select(*columns), f"{name}-judged")
+    discard(rows, shared)
+    return judged
 
 
 def _parts(docs: DataFrame, pieces: DataFrame) -> DataFrame:
@@ -287,15 +291,17 @@ def drop_repeated_substrings(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     Keys with more than ``shard_pieces`` pieces are not given to one shard.
     """
-    docs = docs.select(F.col(id_col).alias("doc_id"), whole_text(docs[text_col]).alias("text")).where(
-        "doc_id IS NOT NULL")
+    text = whole_text(docs[text_col])
+    # Rows without an id come last, told apart by their text.
+    last = F.lit(LAST_ID) - F.pmod(F.xxhash64(text), F.lit(N_WITHOUT_ID))
+    docs = docs.select(F.coalesce(F.col(id_col).cast("long"), last).alias("doc_id"), text.alias("text"))
     covers = docs.mapInArrow(
         _find_stretches, "doc_id long, start int, n int, anchor_at int, anchor long, cover long, repeated boolean")
-    judged = stage(_judged(covers.withColumnRenamed("anchor", "key"), "covers").select("doc_id", "start", "n", "anchor_at", "gone"), "stretches")
+    judged = _judged(covers.withColumnRenamed("anchor", "key"), "stretches", "doc_id", "start", "n", "anchor_at", "gone")
     unsure = judged.where("NOT gone").groupBy("doc_id").agg(
         F.collect_list(F.struct("start", "n", "anchor_at")).alias("spans"))
-    pieces = stage(_judged(docs.join(unsure, "doc_id").select("doc_id", F.inline(_pieces(F.col("text"), F.col("spans"))))
-                           .withColumn("repeated", F.lit(False)), "cut"), "pieces")
+    pieces = _judged(docs.join(unsure, "doc_id").select("doc_id", F.inline(_pieces(F.col("text"), F.col("spans"))))
+                     .withColumn("repeated", F.lit(False)), "pieces", "doc_id", "key", "start", "n", "gone")
     open_pieces = pieces.where("NOT gone")
     crowded = stage(open_pieces.groupBy("key").count().where(F.col("count") > shard_pieces).select("key"), "crowded")
     few = open_pieces.join(F.broadcast(crowded), "key", "left_anti")
@@ -305,9 +311,11 @@ def drop_repeated_substrings(docs: DataFrame, id_col: str = "doc_id", text_col:
         many = open_pieces.join(F.broadcast(crowded), "key", "left_semi")
         repeats = repeats.union(_repeats_by_hash(_parts(docs, many)))
     repeats = repeats.withColumn("n", F.lit(1))
-    gone = (judged.where("gone").select("doc_id", "start", "n")
-            .union(pieces.where("gone").select("doc_id", "start", "n")).union(repeats)
-            .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "n"))).alias("gone")))
+    gone = stage(judged.where("gone").select("doc_id", "start", "n")
+                 .union(pieces.where("gone").select("doc_id", "start", "n")).union(repeats)
+                 .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "n"))).alias("gone")), "gone")
+    discard(judged, pieces, crowded)
     left = docs.join(gone, "doc_id", "left").select(
         "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), _left(F.col("text"), F.col("gone")).alias("left"))
-    return left.select("doc_id", "n_bytes", "left.n_removed", "left.n_spans", "left.kept")
+    known = F.when(F.col("doc_id") <= LAST_ID - N_WITHOUT_ID, F.col("doc_id"))
+    return left.select(known.alias("doc_id"), "n_bytes", "left.n_removed", "left.n_spans", "left.kept")

@@ -1,7 +1,9 @@
 """Duplicate removal against brute force over small made-up texts."""
 
 import random
+import re
 from collections import defaultdict
+from itertools import groupby
 
 import numpy as np
 import pytest
@@ -43,23 +45,85 @@ def test_repeated_substrings(spark, shard_pieces):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got} == want
 
 
-def test_repeated_lines(spark):
-    line = "one two three four five"
-    rows = [(1, f"{line}\nshort line\nown words of this text only"), (2, f"short line\n{line.upper()} \nend"),
-            (3, f"{line}\n{line}"), (4, None), (5, "")]
-    got = {r.doc_id: r for r in line_dedup.drop_repeated_lines(frame(spark, rows)).collect()}
-    assert got[1].text == rows[0][1] and got[1].n_removed == 0
-    assert got[2].text == "end" and got[2].n_removed == 2
-    span = got[2].removed[1]
-    assert (rows[1][1][span.start:span.end], span.first_doc_id, span.first_start) == (f"{line.upper()} \n", 1, 0)
-    assert (got[3].text, got[3].n_removed) == ("", 2)
-    assert got[4].text == got[5].text == ""
+def test_repeated_substrings_without_id(spark):
+    rows = [(1, "a long made up text " * 9), (None, "a long made up text " * 9), (None, "another text"), (None, None)]
+    got = substring_dedup.drop_repeated_substrings(frame(spark, rows)).collect()
+    first = len(bytes(next(r.kept for r in got if r.doc_id == 1)))
+    assert sorted((r.doc_id or 0, r.n_bytes, len(r.kept)) for r in got) == [(0, 0, 0), (0, 12, 12), (0, 180, 0), (1, 180, first)]
 
 
-def test_repeated_lines_without_spaces(spark):
-    rows = [(1, "今日は天気がいいので散歩に行きます。\n\nMenu"), (2, "Menu\n\n今日は天気がいいので散歩に行きます。\n \n新しい行")]
-    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(frame(spark, rows)).collect()}
-    assert got == {1: rows[0][1], 2: "\n \n新しい行"}
+def without_repeated_sentences(rows, least):
+    """Plain search for rows of repeated sentences; also counts the removed ones."""
+    first, texts = {}, []
+    for doc, text in rows:
+        cut, at = [], 0
+        for unit in re.findall(r"[^.\n]+[.\n]*\s*", text or ""):
+            key = " ".join(unit.lower().split())
+            first[key] = min(first.get(key, (doc, at)), (doc, at))
+            cut.append((unit, key, (doc, at)))
+            at += len(unit)
+        texts.append((doc, cut))
+    want = {}
+    for doc, cut in texts:
+        kept, n = "", 0
+        for again, row in groupby(cut, lambda u: first[u[1]] != u[2]):
+            row = [*row]
+            gone = again and sum(len(key.split()) for _, key, _ in row) >= least
+            kept, n = kept + ("" if gone else "".join(u for u, _, _ in row)), n + gone * len(row)
+        want[doc] = kept, n
+    return want
+
+
+def test_repeated_passages(spark):
+    random.seed(8)
+    sentence = lambda: " ".join(random.choices(("aa", "Bb", "cc"), k=random.randint(1, 9))) + random.choice((". ", ".\n", "\n\n"))
+    passage = "".join(f"This made up sentence stands in many texts as number {i}. " for i in range(5))
+    rows = [(i, "".join(sentence() for _ in range(random.randint(0, 12))) + "starts inside a line. " + passage * (i % 3)
+             + "".join(sentence() for _ in range(random.randint(0, 9)))) for i in range(120)]
+    rows += [(120, None), (121, ""), (122, rows[3][1]), (123, rows[4][1].upper())]
+    got = {r.doc_id: r for r in line_dedup.drop_repeated_passages(frame(spark, rows)).collect()}
+    assert {d: (r.text, r.n_removed) for d, r in got.items()} == without_repeated_sentences(rows, line_dedup.MIN_WORDS)
+    for doc, row in got.items():
+        for u in row.removed:
+            stays = rows[u.first_doc_id][1][u.first_start:]
+            assert stays.lower().split()[:u.words] == rows[doc][1][u.start:u.end].lower().split()
+
+
+def test_repeated_passages_of_odd_rows(spark):
+    text = "今日は天気がいいので散歩に行きます。明日も行きます。"
+    rows = [(1, text), (2, f"短い。{text}新しい行"), (3, "Menu"), (4, "Menu"), (5, text), (5, f"own words. {text}"), (None, f"{text}end")]
+    got = line_dedup.drop_repeated_passages(frame(spark, rows)).collect()
+    assert sorted((str(r.doc_id), r.text) for r in got) == [
+        ("1", text), ("2", "短い。新しい行"), ("3", "Menu"), ("4", "Menu"), ("5", ""), ("5", "own words. "), ("None", "end")]
+    assert line_dedup.drop_repeated_passages(frame(spark, rows).limit(0)).count() == 0
+
+
+def test_hot_keys_are_split(spark):
+    """A line and a text that most documents share are joined in several tasks."""
+    line = "A made up sentence that very many documents share, with more than twenty words in it, so that it counts as a long passage."
+    docs = spark.range(30_000).selectExpr("id AS doc_id", f"CASE WHEN id % 10 < 8 THEN '{line}' ELSE uuid() END AS text")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+                "spark.sql.files.maxPartitionBytes": "64k", "spark.sql.files.openCostInBytes": "16k"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        verdicts = exact_dedup.judge_once(docs)
+        assert verdicts.where("kept").count() == 6_001
+        rows = verdicts.select("doc_id", "keep_id")
+        rows.collect()
+        assert "skew=true" in rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
+def test_dropping_copies_keeps_one_of_repeated_rows(spark):
+    rows = [(1, "same text of a few words"), (1, "same text of a few words"), (2, "another one"), (None, "no id"), (None, "no id")]
+    left = exact_dedup.drop_duplicates(frame(spark, rows), exact_dedup.new_index(spark)).select("doc_id", "text").collect()
+    assert sorted(map(str, left)) == sorted(map(str, simhash.drop_near_duplicates(frame(spark, rows), 3, 2).select("doc_id", "text").collect()))
+    assert len(left) == 3
 
 
 def test_exact_duplicates_and_later_batches(spark):
