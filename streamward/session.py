@@ -11,10 +11,13 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+#: The folders of the tables that ``stage`` wrote.
+_staged: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def build_session(app_name: str = "streamward", master: str | None = None,
@@ -88,5 +91,15 @@ def stage(df, name: str):
     spark = df.sparkSession
     path = work_folder(spark, name)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    stored = spark.read.parquet(path)
+    _staged[stored] = path
+    return stored
+
+
+def discard(*stored: DataFrame) -> None:
+    """Delete tables that ``stage`` returned, once nothing reads them any more; other frames are left alone."""
+    for df in stored:
+        if path := _staged.pop(df, None):
+            folder = df.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(folder, True)
 
