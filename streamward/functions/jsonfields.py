@@ -18,25 +18,29 @@ rejected. Everything stays inside the JVM.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CORRUPT = "_corrupt_record"
+#: Marks the end of a text; no sender can know it.
+END = f"end_{uuid.uuid4().hex}"
 _INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 
 
-def variant_schema(fields: list[tuple[str, str]]) -> str:
-    """DDL of a struct with every field as ``variant`` plus a corrupt-record column."""
-    cols = [f"`{name}`: variant" for name, _ in fields]
-    return ", ".join(cols + [f"{CORRUPT}: string"])
+def parse_strict(value: Column, fields: str) -> Column:
+    """Parse a JSON text into a struct of ``fields`` (null unless all of it is one valid value)."""
+    # Read as the first of two array elements: whatever follows the object, brackets included, then hides the second.
+    both = F.from_json(F.concat(F.lit("["), value, F.lit(f',{{"{END}":1}}]')),
+                       f"array<struct<{fields}, {CORRUPT}: string, {END}: int>>",
+                       {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    return F.transform(F.array(both), lambda a: F.when((F.size(a) == 2) & (F.get(a, F.lit(1))[END] == 1), a[0]))[0]
 
 
 def parse_object(value: Column, fields: list[tuple[str, str]]) -> Column:
     """Parse a JSON text into a struct of variant fields (null unless it is one valid value)."""
-    # Read as the only element of an array: text after the object then makes it invalid.
-    element = F.from_json(F.concat(F.lit("["), value, F.lit("]")), f"array<struct<{variant_schema(fields)}>>",
-                          {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "false"})
-    return F.transform(F.array(element), lambda a: F.when(F.size(a) == 1, a[0]))[0]
+    return parse_strict(value, ", ".join(f"`{name}`: variant" for name, _ in fields))
 
 
 def is_object(parsed: Column) -> Column:

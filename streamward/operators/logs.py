@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streamward.functions.jsonfields import parse_strict
 from streamward.functions.timecols import floor_to
 
-LOG_SCHEMA = ("record struct<time: struct<repr: string>, level: struct<name: string>, "
+LOG_SCHEMA = ("record: struct<time: struct<repr: string>, level: struct<name: string>, "
               "message: string>")
 # 'YYYY-MM-DD HH:MM:SS', optional fraction, then a +HH:MM or -HH:MM offset.
 LOG_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?[+-]\d{2}:\d{2}$"
@@ -24,8 +25,7 @@ def parse_logs(lines: DataFrame, include: str = ".*", job: str = "txn-logs",
     keep = lines.where(F.col("container").rlike(f"^(?:{include})$"))
     if drop:
         keep = keep.where(~F.col("container").rlike(f"^(?:{drop})$"))
-    j = F.from_json("line", LOG_SCHEMA)
-    rec = keep.withColumn("_r", j["record"])
+    rec = keep.withColumn("_r", parse_strict(F.col("line"), LOG_SCHEMA)["record"])
     repr_ = F.col("_r.time.repr")
     ts = F.when(repr_.rlike(LOG_TIME), repr_.try_cast("timestamp"))
     return rec.select(

@@ -99,13 +99,19 @@ def sustained_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     return _alert(v, "KafkaConsumerLag", F.col("value") > 1000, 60, "critical")
 
 
-def _until_last_sample(values: DataFrame, s: DataFrame, time: str) -> DataFrame:
-    """Leave out windows that end when there is no data yet."""
-    return values.where(F.col(time) <= s.agg(F.max("ts")).scalar())
+#: Counters whose rates raise alerts.
+ALERT_COUNTERS = ["node_cpu_seconds_total", "http_request_duration_seconds_bucket", "redis_errors_total",
+                  "http_requests_total", "producer_errors_total", "messages_published_total"]
 
 
-def _rate_values(s: DataFrame, metric: str, span: int = 60, where=None) -> DataFrame:
-    r = _until_last_sample(M.counter_rate(s, span, 15, [metric]), s, "window_end")
+def _until_last_sample(rates: DataFrame, s: DataFrame) -> DataFrame:
+    """Leave out windows that end after the last sample of their metric."""
+    last = s.where(F.col("metric").isin(ALERT_COUNTERS)).groupBy("metric").agg(F.max("ts").alias("last_ts"))
+    return rates.join(F.broadcast(last), "metric").where("window_end <= last_ts").drop("last_ts")
+
+
+def _rate_values(rates: DataFrame, metric: str, where=None) -> DataFrame:
+    r = rates.where(F.col("metric") == metric)
     if where is not None:
         r = r.where(where)
     return r.select("labels", F.col("window_end").alias("eval_time"), F.col("rate").alias("value"))
@@ -123,13 +129,15 @@ def alert_rules_all(spark: SparkSession, data_dir: str) -> DataFrame:
     mode = M.label_value(F.col("labels"), "mode")
     status = M.label_value(F.col("labels"), "status")
     v = F.col("value")
-    slow = M.histogram_quantile(M.counter_rate(s, 60, 15, ["http_request_duration_seconds_bucket"]))
+    # The samples are read once for all rates; "nothing published" looks back further than the others.
+    rates = stage(_until_last_sample(M.counter_rate(s, 60, 15, ALERT_COUNTERS[:-1]), s), "alert-rates")
+    published = _until_last_sample(M.counter_rate(s, 180, 15, ALERT_COUNTERS[-1:]), s)
+    slow = M.histogram_quantile(rates.where("metric = 'http_request_duration_seconds_bucket'"))
     slow_values = slow.select("labels", (F.col("window_start") + F.expr("INTERVAL 60 SECONDS"))
                               .alias("eval_time"), F.col("quantile").alias("value"))
-    slow_values = _until_last_sample(slow_values, s, "eval_time")
     parts = [
         _alert(_gauge_values(s, "up"), "InstanceDown", v == 0, 60, "critical"),
-        _alert(_rate_values(s, "node_cpu_seconds_total", where=mode.isNull() | (mode != "idle")),
+        _alert(_rate_values(rates, "node_cpu_seconds_total", where=mode.isNull() | (mode != "idle")),
                "HighCpuUsage", v > 0.9, 120, "warning"),
         _alert(_ratio_values(s, "node_memory_MemTotal_bytes", "node_memory_MemAvailable_bytes",
                              "memory"), "HighMemoryUsage", v > 0.9, 120, "warning"),
@@ -137,12 +145,12 @@ def alert_rules_all(spark: SparkSession, data_dir: str) -> DataFrame:
                              "disk"), "HighDiskUsage", v > 0.9, 120, "warning"),
         _alert(_gauge_values(s, "kafka_consumergroup_lag"), "KafkaConsumerLag", v > 1000, 60,
                "critical"),
-        _alert(_rate_values(s, "redis_errors_total"), "RedisErrors", v > 5, 60, "critical"),
-        _alert(_rate_values(s, "http_requests_total", where=status.rlike("^(?:5..)$")),
+        _alert(_rate_values(rates, "redis_errors_total"), "RedisErrors", v > 5, 60, "critical"),
+        _alert(_rate_values(rates, "http_requests_total", where=status.rlike("^(?:5..)$")),
                "HighHttp5xxRate", v > 1, 60, "warning"),
         _alert(slow_values, "SlowRequests", v > 1, 120, "warning"),
-        _alert(_rate_values(s, "producer_errors_total"), "ProducerErrors", v > 5, 60, "warning"),
-        _alert(_rate_values(s, "messages_published_total", span=180), "NothingPublished",
+        _alert(_rate_values(rates, "producer_errors_total"), "ProducerErrors", v > 5, 60, "warning"),
+        _alert(_rate_values(published, "messages_published_total"), "NothingPublished",
                v == 0, 120, "warning"),
     ]
     out = parts[0]

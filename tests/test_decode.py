@@ -34,10 +34,11 @@ def test_fields_are_typed_strictly(spark):
 
 def test_malformed_messages_are_rejected(spark):
     values = [None, "", "not json", '{"income": 1', "[1, 2]", '"text"', "42", "null",
-              '{"income": 4}']
+              '{"income":1}] trailing', '{"income":1}]', '{"income":1}],[{"income":2}', '{"income":1},{"income":2}', '{"income":1}}',
+              "{'income': 1}", '{"income": 4}', '{"income": NaN} ']
     ok, rejected = decode(spark, values)
-    assert set(ok) == {8}
-    assert rejected == set(range(8))
+    assert set(ok) == {14, 15}
+    assert rejected == set(range(14))
 
 
 def test_event_time_falls_back_to_broker_time(spark):
