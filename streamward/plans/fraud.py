@@ -24,7 +24,7 @@ from streamward.plans import vehicles as vehicle_plans
 from streamward.sources import jdbc
 from streamward.sources.tables import read_table, table_path
 from streamward.streaming import live
-from streamward.streaming.common import publish_stream, read_file_stream, run_available
+from streamward.streaming.common import publish_stream, read_file_stream, run_available, write_batch
 from streamward.streaming.fraud import (FraudSinks, alert_messages, live_fraud_counts, read_alert_messages,
                                         start_fraud_stream)
 from streamward.streaming.fraud import batch_counts as stream_batch_counts
@@ -329,14 +329,14 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_fraud_stream(spark: SparkSession, data_dir: str, root: str | None = None,
-                     max_files_per_trigger: int | None = None, source: str | None = None):
-    """Run the scoring stream over the stored topic; returns its sinks."""
+                     max_files_per_trigger: int | None = None, source: str | None = None, writer=write_batch):
+    """Run the scoring stream over the stored topic; returns its sinks, which ``writer`` stores."""
     use_utc(spark)
     root = root or work_folder(spark, "fraud-stream")
     schema = messages(spark, data_dir).schema
     stream = read_file_stream(spark, source or table_path(data_dir, "txn_messages"), schema,
                               max_files_per_trigger)
-    sinks = FraudSinks(root)
+    sinks = FraudSinks(root, writer)
     q = start_fraud_stream(stream, model(spark, data_dir), rules(spark, data_dir), sinks,
                            f"{root}/checkpoint")
     run_available(q)
@@ -349,6 +349,12 @@ def fraud_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(sinks.path("predictions")).select(*T.PREDICTION_COLUMNS)
 
 
+def stored_predictions(spark: SparkSession, url: str, properties: dict | None = None) -> DataFrame:
+    """The predictions that the stream has stored in a database."""
+    columns = [c for c in T.PREDICTION_COLUMNS if c != "top_features"]
+    return jdbc.read_table(spark, url, "predictions", properties, key="offset").select(columns)
+
+
 def batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_batch_counts(spark, run_fraud_stream(spark, data_dir))
 

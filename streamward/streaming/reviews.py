@@ -23,11 +23,11 @@ def label_batch(batch: DataFrame) -> DataFrame:
 
 
 def start_review_stream(stream: DataFrame, table: str, progress: str, checkpoint: str,
-                        available_now: bool = True):
+                        available_now: bool = True, writer=write_batch):
     """Label a stream of review lines and append the rows to ``table``.
 
     ``progress`` receives one row per non-empty micro-batch with its row count,
-    taken from an observation of the write itself (no extra pass).
+    taken from an observation of the write itself (no extra pass). ``writer`` stores both tables.
     """
     spark = stream.sparkSession
 
@@ -36,15 +36,13 @@ def start_review_stream(stream: DataFrame, table: str, progress: str, checkpoint
             return
         obs = Observation(f"reviews-{batch_id}")
         rows = label_batch(batch).observe(obs, F.count(F.lit(1)).alias("rows"))
-        write_batch(rows, table, batch_id)
-        n = obs.get["rows"]
-        spark.createDataFrame([(batch_id, n)], "batch_id bigint, rows bigint") \
-            .write.mode("overwrite").parquet(f"{progress}/batch_id={batch_id}")
+        writer(rows, table, batch_id)
+        writer(spark.createDataFrame([(obs.get["rows"],)], "rows bigint"), progress, batch_id)
 
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    query = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+        query = query.trigger(availableNow=True)
+    return query.start()
 
 
 def read_results(spark: SparkSession, table: str) -> DataFrame:

@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from streamward.operators import vehicles as V
 from streamward.operators.transactions import drop_replays
-from streamward.streaming.common import drop_delivered, remember_delivered, write_batch
+from streamward.streaming.common import write_batch
+from streamward.streaming.delivered import drop_delivered, remember_delivered
 
 
 def start_vehicle_stream(messages: DataFrame, root: str,
-                         detector_factory=V.comment_detector, available_now: bool = True):
+                         detector_factory=V.comment_detector, available_now: bool = True, writer=write_batch):
+    """Count the vehicles of a stream of frames; ``writer`` stores the tables, by default as folders under ``root``."""
     spark = messages.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -25,22 +27,22 @@ def start_vehicle_stream(messages: DataFrame, root: str,
             return
         fresh = drop_delivered(drop_replays(batch), f"{root}/delivered", batch_id)
         parsed = V.parse_frames(fresh).persist()
-        accepted = parsed.where("_ok").select(
-            "partition", "offset", "msg_ts", "camera_id", "timestamp", "video_name", "frame_id",
-            "frame_data")
-        write_batch(parsed.where(~F.col("_ok")).select("partition", "offset", "value"),
-                    f"{root}/rejects", batch_id)
-        obs = Observation(f"frames-{batch_id}")
-        counts = V.frame_counts(accepted, detector_factory=detector_factory).observe(
-            obs, F.count(F.lit(1)).alias("rows"))
-        write_batch(counts, f"{root}/counts", batch_id)
-        spark.createDataFrame([(batch_id, obs.get["rows"])], "batch_id bigint, rows bigint") \
-            .write.mode("overwrite").parquet(f"{root}/progress/batch_id={batch_id}")
-        remember_delivered(parsed, f"{root}/delivered", batch_id)
-        parsed.unpersist()
-
-    writer = messages.writeStream.foreachBatch(handle).option("checkpointLocation",
-                                                            f"{root}/checkpoint")
+        try:
+            accepted = parsed.where("_ok").select(
+                "partition", "offset", "msg_ts", "camera_id", "timestamp", "video_name", "frame_id",
+                "frame_data")
+            writer(parsed.where(~F.col("_ok")).select("partition", "offset", "value"),
+                   f"{root}/rejects", batch_id)
+            obs = Observation(f"frames-{batch_id}")
+            counts = V.frame_counts(accepted, detector_factory=detector_factory).observe(
+                obs, F.count(F.lit(1)).alias("rows"))
+            writer(counts, f"{root}/counts", batch_id)
+            writer(spark.createDataFrame([(obs.get["rows"],)], "rows bigint"), f"{root}/progress", batch_id)
+            remember_delivered(parsed, f"{root}/delivered", batch_id)
+        finally:
+            parsed.unpersist()
+
+    query = messages.writeStream.foreachBatch(handle).option("checkpointLocation", f"{root}/checkpoint")
     if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+        query = query.trigger(availableNow=True)
+    return query.start()
