@@ -9,7 +9,6 @@ registry and metrics are small tables rewritten as new snapshots.
 from __future__ import annotations
 
 import datetime as _dt
-import logging
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -21,8 +20,6 @@ from streamward.operators import sentiment_models as SM
 from streamward.schemas import ASPECT_NAMES
 from streamward.sources.csvio import write_csv
 
-log = logging.getLogger("streamward.retrain")
-
 REGISTRY_SCHEMA = "model_id string, path string, created_at timestamp, is_active boolean"
 METRICS_SCHEMA = "model_id string, accuracy double, f1_macro double, created_at timestamp"
 
@@ -84,32 +81,24 @@ def keyword_baseline(test: DataFrame) -> DataFrame:
                                   .withColumn("model_id", F.lit("keywords")))
 
 
-def _load(path: str | None) -> PipelineModel | None:
-    if not path:
-        return None
-    try:
-        return PipelineModel.load(path)
-    except Exception:
-        return None
-
+class ActiveModel:
+    """Labels reviews with the model that the registry marks active, and loads another one once it is promoted.
 
-def score_with_active(spark: SparkSession, wide: DataFrame, state: RetrainState) -> DataFrame:
-    """Label every non-blank review and aspect with the registry's active model.
-
-    The model is loaded once on the driver and its parameters travel with the
-    task, so executors never reload it per row.
+    The model is loaded where the job is driven, and its parameters travel with the tasks. A model that cannot be loaded
+    fails the job; no other takes its place.
     """
-    active = SM.active_model(spark.read.parquet(state.registry_path)).collect()
-    model_id, path = (active[0]["model_id"], active[0]["path"]) if active else (None, None)
-    model = _load(path)
-    if model is None:
-        # The registry's active model has no readable files here (its path points
-        # to storage that is not supplied): serve the model trained in this run.
-        log.warning("active model %s not loadable from %s; using %s", model_id, path,
-                    state.model_id)
-        model_id, model = state.model_id, PipelineModel.load(state.model_path)
-    rows = RV.explode_aspects(wide.select("review_no", "review"), aspects=ASPECT_NAMES)
-    out = SM.apply_sentiment(model, rows)
-    return out.select("review_no", "aspect", "sentiment",
-                      F.col("confidence").cast("double").alias("confidence"),
-                      F.lit(model_id).alias("model_id"))
+
+    def __init__(self) -> None:
+        self.model_id, self.model = None, None
+
+    def label(self, reviews: DataFrame, registry: DataFrame) -> DataFrame:
+        """Columns of ``reviews``, aspect, sentiment, confidence, model_id and processed_at; no rows without an active model."""
+        active = SM.active_model(registry).first()
+        if active is None:
+            return RV.keyword_results(reviews.where("false")).withColumn("confidence", F.col("confidence").cast("double"))
+        if active["model_id"] != self.model_id:
+            self.model = PipelineModel.load(active["path"])
+            self.model_id = active["model_id"]
+        labelled = SM.apply_sentiment(self.model, RV.explode_aspects(reviews, aspects=ASPECT_NAMES))
+        return labelled.select(*reviews.columns, "aspect", "sentiment", F.col("confidence").cast("double").alias("confidence"),
+                               F.lit(self.model_id).alias("model_id"), F.current_timestamp().alias("processed_at"))

@@ -8,6 +8,9 @@ they read back.
 
 from __future__ import annotations
 
+from datetime import datetime
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +20,10 @@ from streamward.operators import fraud_reports as R
 from streamward.operators import model_reports
 from streamward.operators import transactions as T
 from streamward.operators import upkeep as U
+from streamward.operators.score_training import train_score_model
 from streamward.session import stage, use_utc, work_folder
 from streamward.sources import rules as rule_files
-from streamward.sources.scoremodel import load_score_model
+from streamward.sources.scoremodel import load_score_model, model_row
 from streamward.plans import vehicles as vehicle_plans
 from streamward.sources import jdbc
 from streamward.sources.tables import read_table, table_path
@@ -407,6 +411,20 @@ def velocity_features(spark: SparkSession, data_dir: str) -> DataFrame:
         d.select("partition", "offset", "event_ts", "user_id", "device_id", "fraud_bool"), "events"))
 
 
+def train_fraud_model(spark: SparkSession, data_dir: str, split_at: str = "2026-03-25 00:00:00") -> DataFrame:
+    """Train a model on the labelled messages before ``split_at`` (UTC), save it, and score the later ones with it."""
+    labelled = T.decode_transactions(messages(spark, data_dir)).where("fraud_bool IS NOT NULL")
+    use_utc(spark)
+    taken = {r["model_version"] for r in read_table(spark, data_dir, "score_models").select("model_version").collect()}
+    version = next(v for n in count(1) if (v := f"v{n}") not in taken)
+    trained = train_score_model(labelled.where(F.col("msg_ts") < split_at), version)
+    folder = work_folder(spark, "score-model")
+    model_row(spark, trained, datetime.fromisoformat(split_at)).write.parquet(folder)
+    saved = load_score_model(spark.read.parquet(folder), version)
+    return labelled.where(F.col("msg_ts") >= split_at).select(
+        "partition", "offset", "fraud_bool", T.fraud_score(saved).alias("fraud_score"), F.lit(version).alias("model_version"))
+
+
 def compare_fraud_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every stored model on the labelled messages that came after the last training."""
     table = read_table(spark, data_dir, "score_models")

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamward.operators import reviews as RV
+from streamward.operators.retrain import ActiveModel
 from streamward.operators.retrain import retrain_cycle as run_retrain
-from streamward.operators.retrain import score_with_active
 from streamward.operators import sentiment_models as SM
 from streamward.session import use_utc, work_folder
 from streamward.sources.csvio import read_csv, write_csv
@@ -173,13 +173,21 @@ def retrain_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def score_with_active_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label every non-blank review line and aspect with the model left active by retraining."""
-    _, state = run_retrain(spark, labelled(spark, data_dir), registry(spark, data_dir),
-                   metrics(spark, data_dir), work_folder(spark, "retrain"))
-    return score_with_active(spark, labelled(spark, data_dir), state)
+def score_with_active_model(reviews: DataFrame, registry: DataFrame) -> DataFrame:
+    """Label every non-blank review line and aspect with the active model of the registry."""
+    return ActiveModel().label(reviews.select("review_no", "review"), registry).select(
+        "review_no", "aspect", "sentiment", "confidence", "model_id")
 
 
+def label_reviews_live(stream: DataFrame, registry: str, root: str):
+    """Label a stream of reviews under ``root``, each micro-batch with the model active at the time.
+
+    ``registry`` is the folder of the registry's table; the stream keeps running until it is stopped.
+    """
+    spark, active = stream.sparkSession, ActiveModel()
+    return start_review_stream(stream, f"{root}/results", f"{root}/progress", f"{root}/checkpoint", available_now=False,
+                               label=lambda batch: active.label(batch.select("review_no", "review"), spark.read.parquet(registry)))
+
 
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the jobs above whose result SQL can state directly.

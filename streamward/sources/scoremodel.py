@@ -9,9 +9,11 @@ column expressions; no transaction ever leaves the executors.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass, field
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 FEATURES_SCHEMA = ("array<struct<name: string, kind: string, center: double, "
@@ -42,6 +44,15 @@ class ScoreModel:
     categories: dict[str, list[tuple[str | None, int]]] = field(default_factory=dict)
 
 
+def model_row(spark: SparkSession, model: ScoreModel, trained_at: datetime) -> DataFrame:
+    """The model as a row of the table of models."""
+    features = [{"name": f.name, "kind": f.kind, "center": f.center, "scale": f.scale, "weight": f.weight} for f in model.features]
+    categories = [{"feature": name, "category": category, "code": code}
+                  for name, codes in model.categories.items() for category, code in codes]
+    return spark.createDataFrame([(model.version, trained_at, model.intercept, json.dumps(features), json.dumps(categories))],
+                                 "model_version string, trained_at timestamp, intercept double, features string, categories string")
+
+
 def load_score_model(score_models: DataFrame, version: str = "v1") -> ScoreModel:
     """Parse one model version; fails when the version is missing."""
     parsed = (score_models.where(F.col("model_version") == version)

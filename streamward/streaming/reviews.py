@@ -7,6 +7,8 @@ earlier output. Empty micro-batches write nothing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,11 +25,13 @@ def label_batch(batch: DataFrame) -> DataFrame:
 
 
 def start_review_stream(stream: DataFrame, table: str, progress: str, checkpoint: str,
-                        available_now: bool = True, writer=write_batch):
+                        available_now: bool = True, writer=write_batch,
+                        label: Callable[[DataFrame], DataFrame] = label_batch):
     """Label a stream of review lines and append the rows to ``table``.
 
     ``progress`` receives one row per non-empty micro-batch with its row count,
     taken from an observation of the write itself (no extra pass). ``writer`` stores both tables.
+    ``label`` gives the result rows of each micro-batch.
     """
     spark = stream.sparkSession
 
@@ -35,7 +39,7 @@ def start_review_stream(stream: DataFrame, table: str, progress: str, checkpoint
         if batch.isEmpty():
             return
         obs = Observation(f"reviews-{batch_id}")
-        rows = label_batch(batch).observe(obs, F.count(F.lit(1)).alias("rows"))
+        rows = label(batch).observe(obs, F.count(F.lit(1)).alias("rows"))
         writer(rows, table, batch_id)
         writer(spark.createDataFrame([(obs.get["rows"],)], "rows bigint"), progress, batch_id)
 
