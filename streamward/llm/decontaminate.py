@@ -10,7 +10,7 @@ replaced by the same value of the document throughout, in at least 0.8 of its us
 
 Only DataFrame operations are used. Hashes of the benchmark's windows are
 broadcast while they are few, and joined by a shuffle otherwise. Items of fewer
-than five words cannot be told from chance and are never reported. Null texts
+than five words are reported where a line has exactly their words. In scripts without spaces each character is a word. Null texts
 count as empty, equal items are reported each, and other columns are ignored.
 """
 
@@ -30,6 +30,8 @@ WINDOW, SHARE = 5, 0.8
 BROADCAST_ROWS = 1_000_000
 UNITS = ("mm|cm|m|km|in|ft|mi|miles?|mg|g|kg|lbs?|oz|ml|l|litres?|liters?|s|sec|seconds?|min|minutes?|h|hours?"
          "|days?|weeks?|months?|years?|km/h|mph|dollars?|euros?|cents?|percent")
+#: Letters of scripts without spaces, each a word of its own: Thai to Burmese, Khmer, kana and Chinese characters.
+UNSPACED = r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff"
 #: Template words start with these marks where a value stood; a digit never starts another word.
 NUMBER, NAME, UNIT = "0n", "0a", "0u"
 #: Stands before a capitalised word that opens a sentence, until it is known to be a name or not.
@@ -58,7 +60,8 @@ def _marked_words(text: Column, values: bool) -> Column:
     text = F.regexp_replace(text, rf"(?<number>\d ?)\b(?<unit>{UNITS})\b",
                             "${number}" + UNIT + ("${unit}" if values else ""))
     text = F.regexp_replace(text, r"(?=\d)(?<![\p{L}\d])(?:[1-9]\d*|0(?![anou\d]))", NUMBER + kept)
-    words = F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}\d]+", " ")), " ")
+    text = F.regexp_replace(F.lower(text), f"[{UNSPACED}]", " $0 ")
+    words = F.split(F.trim(F.regexp_replace(text, r"[^\p{L}\p{M}\d]+", " ")), " ")
     return F.filter(words, lambda w: w != "")
 
 
@@ -88,7 +91,7 @@ def template_words(text: Column, ordinary: Iterable[str], values: bool = False)
     is_ordinary = _among(ordinary)
 
     def settled(word: Column) -> Column:
-        opener = F.substring(word, len(OPENER) + 1, 1000)
+        opener = F.substr(word, F.lit(len(OPENER) + 1))
         name = F.concat(F.lit(NAME), opener) if values else F.lit(NAME)
         return F.when(~word.startswith(OPENER), word).when(is_ordinary(opener), opener).otherwise(name)
 
@@ -108,7 +111,14 @@ def _slots(table: DataFrame, name: str) -> DataFrame:
     return (table.select(f"{name}_id", F.posexplode_outer("words").alias(f"{name}_place", "word"))
             .where(F.col("word").rlike("^0[anu]."))
             .select(f"{name}_id", f"{name}_place", F.substring("word", 1, 2).alias("kind"),
-                    F.substring("word", 3, 1000).alias(f"{name}_value")))
+                    F.substr("word", F.lit(3)).alias(f"{name}_value")))
+
+
+def _short_leaks(docs: DataFrame, short: DataFrame) -> DataFrame:
+    """(doc_id, item_id) where a line of a document has exactly the words of an item."""
+    words = lambda text: F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}\d]+", " "))
+    lines = docs.select("doc_id", F.explode(F.array_distinct(F.transform(F.split("text", "\n"), words))).alias("line"))
+    return lines.join(short.select("item_id", words("text").alias("line")).where("line != ''"), "line").select("doc_id", "item_id").distinct()
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id") -> DataFrame:
@@ -120,25 +130,26 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id") ->
     items = benchmark.select("item_id", whole_text("text").alias("text"))
     ordinary = ordinary_words(docs, items)
     template = template_words(F.col("text"), ordinary)
-    windows = stage(items.select("item_id", F.posexplode(template_windows(template))
-                                 .alias("item_start", "template")), "windows")
-    needed = windows.groupBy("item_id").agg(F.count_distinct("template").alias("needed"))
+    # A window that an item repeats is looked for once, at its first place.
+    windows = stage(items.select("item_id", F.posexplode(template_windows(template)).alias("item_start", "template"))
+                    .groupBy("item_id", "template").agg(F.min("item_start").alias("item_start")), "windows")
+    needed = windows.groupBy("item_id").agg(F.count("*").alias("needed"))
     listed = F.broadcast(windows) if windows.count() <= BROADCAST_ROWS else windows
-    found = docs.select("doc_id", F.posexplode(template_windows(template))
-                        .alias("doc_start", "template")).join(listed, "template")
-    found = stage(found, "matches")
-    held = (found.groupBy("doc_id", "item_id").agg(F.count_distinct("template").alias("n"))
+    held = (docs.select("doc_id", F.explode(F.array_distinct(template_windows(template))).alias("template"))
+            .join(listed, "template").groupBy("doc_id", "item_id").agg(F.count_distinct("template").alias("n"))
             .join(needed, "item_id").withColumn("containment", F.col("n") / F.col("needed"))
             .where(F.col("containment") >= SHARE).select("doc_id", "item_id", "containment"))
     held = stage(held, "candidates")
 
     with_values = template_words(F.col("text"), ordinary, values=True)
-    ours = _slots(keep_ids(docs, held.select("doc_id").distinct())
-                  .select("doc_id", with_values.alias("words")), "doc")
+    doc_words = stage(keep_ids(docs, held.select("doc_id").distinct()).select("doc_id", with_values.alias("words")), "words")
+    without_values = F.transform("words", lambda w: F.when(w.rlike("^0[anu]."), F.substring(w, 1, 2)).otherwise(w))
+    found = (doc_words.select("doc_id", F.posexplode(template_windows(without_values)).alias("doc_start", "template"))
+             .join(windows, "template").join(held, ["doc_id", "item_id"], "left_semi"))
+    ours = _slots(doc_words, "doc")
     theirs = _slots(items.select("item_id", with_values.alias("words")), "item")
-    places = (found.join(held, ["doc_id", "item_id"], "left_semi")
-              .select("doc_id", "item_id", "doc_start", "item_start",
-                      F.explode(F.sequence(F.lit(0), F.lit(WINDOW - 1))).alias("k"))
+    places = (found.select("doc_id", "item_id", "doc_start", "item_start",
+                           F.explode(F.sequence(F.lit(0), F.lit(WINDOW - 1))).alias("k"))
               .select("doc_id", "item_id", (F.col("doc_start") + F.col("k")).alias("doc_place"),
                       (F.col("item_start") + F.col("k")).alias("item_place")).distinct())
     pairs = places.join(theirs, ["item_id", "item_place"]).join(ours, ["doc_id", "doc_place", "kind"])
@@ -148,8 +159,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id") ->
                  .groupBy(*passage).agg(F.max("uses").alias("most"), F.sum("uses").alias("uses"))
                  .groupBy("doc_id", "item_id")
                  .agg((F.sum("most") / F.sum("uses")).alias("slot_agreement")))
-    return (held.join(agreement, ["doc_id", "item_id"], "left")
-            .where(F.coalesce("slot_agreement", F.lit(1.0)) >= SHARE))
+    leaks = (held.join(agreement, ["doc_id", "item_id"], "left")
+             .where(F.coalesce("slot_agreement", F.lit(1.0)) >= SHARE))
+    short = stage(items.where(F.size(template) < WINDOW), "short-items")
+    if short.isEmpty():
+        return leaks
+    return leaks.union(_short_leaks(docs, short).select(
+        "doc_id", "item_id", F.lit(1.0).alias("containment"), F.lit(None).cast("double").alias("slot_agreement")))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -19,6 +19,17 @@ def test_leaks(spark):
     assert sorted(r.doc_id for r in decontaminate.drop_leaks(docs, items).collect()) == [3, 4, 5, 6]
 
 
+def test_short_and_unspaced_items(spark):
+    question, table = "この店で一番安いりんごはいくらですか。", " ".join(str(n) for n in range(400))
+    items = [(1, question), (2, "Name two rivers."), (3, table), (4, "..."), (5, "x" * 1200 + " a b c d e")]
+    docs = [(1, f"前の文。{question}"), (2, "Geography\nname two rivers\n"), (3, "Please name two rivers in a sentence."), (4, f"Numbers: {table} " * 40),
+            (5, "x" * 1199 + "y a b c d e"), (6, None)]
+    found = decontaminate.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                                     spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} >= {(1, 1), (2, 2)}
+    assert not {r.doc_id for r in found} & {3, 5, 6}
+
+
 def test_leaks_with_renamed_sentence_openers(spark):
     # Invented questions; the documents ask them again about other people.
     item = "Anna has 12 apples. Ben gives her 7 more. Carl takes 4 of them. How many apples does Anna have now?"
