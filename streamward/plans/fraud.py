@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamward.functions.ordering import BUCKET, bucket_width, top_n
-from streamward.operators import behaviour
+from streamward.operators import active_users, behaviour
 from streamward.operators import fraud_reports as R
-from streamward.operators import model_reports
+from streamward.operators import model_reports, range_rules
 from streamward.operators import transactions as T
 from streamward.operators import upkeep as U
 from streamward.operators.score_training import train_score_model
+from streamward.schemas import NUMERIC_FEATURES
 from streamward.session import stage, use_utc, work_folder
 from streamward.sources import rules as rule_files
 from streamward.sources.scoremodel import load_score_model, model_row
@@ -425,6 +426,18 @@ def train_fraud_model(spark: SparkSession, data_dir: str, split_at: str = "2026-
         "partition", "offset", "fraud_bool", T.fraud_score(saved).alias("fraud_score"), F.lit(version).alias("model_version"))
 
 
+def active_users_by_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active users and devices of the last day, week and four weeks, for every day."""
+    use_utc(spark)
+    summaries = stage(active_users.daily_summaries(T.decode_transactions(messages(spark, data_dir))), "daily-summaries")
+    return active_users.active_by_span(summaries, [1, 7, 28])
+
+
+def backtest_range_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall of range rules between the percentiles of every numeric feature."""
+    return range_rules.backtest_range_rules(T.decode_transactions(messages(spark, data_dir)), NUMERIC_FEATURES)
+
+
 def compare_fraud_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of every stored model on the labelled messages that came after the last training."""
     table = read_table(spark, data_dir, "score_models")
