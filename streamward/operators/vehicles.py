@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -84,17 +85,23 @@ def comment_detector() -> Detector:
     return detect
 
 
+@lru_cache(maxsize=1)
+def _loaded(detector_factory: Callable[[], Detector]) -> Detector:
+    """The detector, kept by a Python worker from one task to the next."""
+    return detector_factory()
+
+
 def detect_objects(df: DataFrame, data_col: str,
                    detector_factory: Callable[[], Detector] = comment_detector,
                    out_col: str = "detections") -> DataFrame:
     """Run a detector over image bytes; adds ``detections`` (array<string>), drops the bytes.
 
-    The factory runs once per task (not per row), so a real model is loaded
-    once per Python worker and reused for every Arrow batch.
+    The factory runs once per Python worker, which keeps a real model for all its
+    tasks; a factory defined inside another function runs once per task.
     """
     @pandas_udf("array<string>")
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        model = detector_factory()
+        model = _loaded(detector_factory)
         for images in batches:
             yield images.map(lambda b: model(bytes(b)) if b is not None else [])
 
