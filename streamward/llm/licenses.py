@@ -31,11 +31,15 @@ NAMED = (
     ("boost", "boost software license", ("1.0",)), ("gfdl", "gnu free documentation license", ("1.1", "1.2", "1.3")),
     ("gpl", "(?:gnu )?general public license", ("1", "2", "3")), ("agpl", "(?:gnu )?affero general public license", ("1", "3")),
     ("lgpl", "(?:gnu )?(?:lesser|library) general public license", ("2", "2.1", "3")),
-    ("cc0", "cc0", ("1.0",)), ("0bsd", "0bsd", ()), ("mit", "mit license", ()), ("isc", "isc license", ()), ("zlib", "zlib license", ()), ("wtfpl", "wtfpl", ()),
+    ("cc0", "cc0", ("1.0",)), ("0bsd", "0bsd", ()), ("mit", "mit licen[cs]e", ()), ("isc", "isc licen[cs]e", ()), ("zlib", "zlib licen[cs]e", ()), ("wtfpl", "wtfpl", ()),
     ("unlicense", "this is free and unencumbered software released into the public domain", ()),
     ("public-domain", "(?:in|into|to) the public domain", ()), ("copyright", r"copyright (?:c )?(?:19|20)\d\d", ()),
     ("bsd-2-clause", "(?:bsd 2 clause|2 clause bsd)", ()), ("bsd-3-clause", "(?:bsd 3 clause|3 clause bsd)", ()),
-    ("bsd-4-clause", "(?:bsd 4 clause|4 clause bsd)", ()), ("bsd", "bsd license", ()),
+    ("bsd-4-clause", "(?:bsd 4 clause|4 clause bsd)", ()), ("bsd", "bsd (?:style )?licen[cs]e", ()),
+    ("postgresql", "postgresql licen[cs]e", ()), ("psf", "python software foundation licen[cs]e", ("2",)),
+    ("busl", "business source licen[cs]e", ("1.1",)), ("sspl", "server side public licen[cs]e", ("1",)),
+    ("elastic", "elastic licen[cs]e", ("2.0",)), ("cecill", "cecill", ("2.0", "2.1")), ("cecill-b", "cecill b", ()), ("cecill-c", "cecill c", ()),
+    ("odc-by", "open data commons attribution licen[cs]e", ("1.0",)), ("proprietary", "proprietary and confidential", ()),
 )
 #: Wording of licence texts and of the headers that refer to them: label, keyword, words.
 WORDING = (
@@ -57,7 +61,8 @@ SPDX = {"boost": "bsl"}
 CC_TERMS = {"by": "attribution", "sa": "share ?alike", "nc": "non ?commercial", "nd": "no ?deriv(?:ative)?s"}
 CC_KINDS = ("by", "by-sa", "by-nc", "by-nd", "by-nc-sa", "by-nc-nd")
 #: A rule's keyword is the first of these in its pattern.
-KEYWORDS = ("cc", "creative commons", "apache", "spdx", "gnu", "gpl", "general public", "public domain", "copyright", "mozilla", "eclipse",
+KEYWORDS = ("cc", "creative commons", "creativecommons", "postgresql", "python software", "business source", "server side public",
+            "elastic", "cecill", "open data commons", "proprietary", "apache", "spdx", "gnu", "gpl", "general public", "public domain", "copyright", "mozilla", "eclipse",
             "common development", "artistic", "european union", "open font", "open database", "boost", "mit", "isc",
             "zlib", "wtfpl", "bsd", "reserved", "permission", "redistribution", "neither the name", "advertising materials",
             "express or implied", "want to public license")
@@ -86,6 +91,7 @@ def rules() -> list[dict]:
         terms = kind.split("-")
         known = ("1.0", "2.0", "2.5", "3.0", "4.0")
         versions(f"cc-{kind}", f"cc {' '.join(terms)}", known)
+        versions(f"cc-{kind}", f"creativecommons org licenses {' '.join(terms)}", known)
         versions(f"cc-{kind}", "creative commons " + " ".join(CC_TERMS[t] for t in terms), known)
     for label, words, known in NAMED:
         versions(label, words, known, "general public" if "general public" in words else None)

@@ -61,6 +61,10 @@ def test_licenses(spark):
     ("SPDX-License-Identifier: BSD-3-Clause", "bsd-3-clause"), ("SPDX-License-Identifier: BSL-1.0", "boost-1.0"),
     ("SPDX-License-Identifier: GPL-2.0-or-later", "gpl-2-or-later"), ("GPL-2.0-or-later", "gpl-2-or-later"),
     ("LGPL-2.1-only", "lgpl-2.1-only"), ("AGPL-3.0", "agpl-3"),
+    ("Released under the MIT licence", "mit"), ("a BSD-style license", "bsd"), ("PostgreSQL License", "postgresql"),
+    ("https://creativecommons.org/licenses/by-sa/4.0/", "cc-by-sa-4.0"), ("Python Software Foundation License", "psf"),
+    ("Business Source License 1.1", "busl-1.1"), ("Server Side Public License", "sspl"), ("Elastic License 2.0", "elastic-2.0"),
+    ("CeCILL-B", "cecill-b"), ("Open Data Commons Attribution License", "odc-by"), ("Proprietary and confidential.", "proprietary"),
     ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software", "mit"),
     ("Redistribution and use in source and binary forms, with or without modification, are permitted", "bsd"),
     ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
