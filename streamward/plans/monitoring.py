@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamward.functions.timecols import floor_to
+from streamward.operators import alerts as A
 from streamward.operators import logs as L
 from streamward.operators import monitoring as M
 from streamward.session import stage, use_utc
 from streamward.sources.tables import read_table
+from streamward.streaming import alerts as live
+from streamward.streaming.common import read_file_stream, run_available
 
 
 def samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,86 +102,29 @@ def sustained_alert(spark: SparkSession, data_dir: str) -> DataFrame:
     return _alert(v, "KafkaConsumerLag", F.col("value") > 1000, 60, "critical")
 
 
-#: Counters whose rates raise alerts.
-ALERT_COUNTERS = ["node_cpu_seconds_total", "http_request_duration_seconds_bucket", "redis_errors_total",
-                  "http_requests_total", "producer_errors_total", "messages_published_total"]
-
-
-def _until_last_sample(rates: DataFrame, s: DataFrame) -> DataFrame:
-    """Leave out windows that end after the last sample of their metric."""
-    last = s.where(F.col("metric").isin(ALERT_COUNTERS)).groupBy("metric").agg(F.max("ts").alias("last_ts"))
-    return rates.join(F.broadcast(last), "metric").where("window_end <= last_ts").drop("last_ts")
-
-
-def _rate_values(rates: DataFrame, metric: str, where=None) -> DataFrame:
-    r = rates.where(F.col("metric") == metric)
-    if where is not None:
-        r = r.where(where)
-    return r.select("labels", F.col("window_end").alias("eval_time"), F.col("rate").alias("value"))
-
-
-def _ratio_values(s: DataFrame, total: str, free: str, resource: str) -> DataFrame:
-    r = M.series_ratio(s, total, free, resource).where(F.col("used_share").isNotNull())
-    g = r.select(F.col("labels").alias("entries"), "ts", F.col("used_share").alias("value"))
-    return M.gauge_at_eval_times(g).withColumnRenamed("entries", "labels")
-
-
 def alert_rules_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All ten alert rules with their hold times and severities."""
-    s = samples(spark, data_dir)
-    mode = M.label_value(F.col("labels"), "mode")
-    status = M.label_value(F.col("labels"), "status")
-    v = F.col("value")
-    # The samples are read once for all rates; "nothing published" looks back further than the others.
-    rates = stage(_until_last_sample(M.counter_rate(s, 60, 15, ALERT_COUNTERS[:-1]), s), "alert-rates")
-    published = _until_last_sample(M.counter_rate(s, 180, 15, ALERT_COUNTERS[-1:]), s)
-    slow = M.histogram_quantile(rates.where("metric = 'http_request_duration_seconds_bucket'"))
-    slow_values = slow.select("labels", (F.col("window_start") + F.expr("INTERVAL 60 SECONDS"))
-                              .alias("eval_time"), F.col("quantile").alias("value"))
-    parts = [
-        _alert(_gauge_values(s, "up"), "InstanceDown", v == 0, 60, "critical"),
-        _alert(_rate_values(rates, "node_cpu_seconds_total", where=mode.isNull() | (mode != "idle")),
-               "HighCpuUsage", v > 0.9, 120, "warning"),
-        _alert(_ratio_values(s, "node_memory_MemTotal_bytes", "node_memory_MemAvailable_bytes",
-                             "memory"), "HighMemoryUsage", v > 0.9, 120, "warning"),
-        _alert(_ratio_values(s, "node_filesystem_size_bytes", "node_filesystem_free_bytes",
-                             "disk"), "HighDiskUsage", v > 0.9, 120, "warning"),
-        _alert(_gauge_values(s, "kafka_consumergroup_lag"), "KafkaConsumerLag", v > 1000, 60,
-               "critical"),
-        _alert(_rate_values(rates, "redis_errors_total"), "RedisErrors", v > 5, 60, "critical"),
-        _alert(_rate_values(rates, "http_requests_total", where=status.rlike("^(?:5..)$")),
-               "HighHttp5xxRate", v > 1, 60, "warning"),
-        _alert(slow_values, "SlowRequests", v > 1, 120, "warning"),
-        _alert(_rate_values(rates, "producer_errors_total"), "ProducerErrors", v > 5, 60, "warning"),
-        _alert(_rate_values(published, "messages_published_total"), "NothingPublished",
-               v == 0, 120, "warning"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-#: Alerts of the overview panel by the name of their rule.
-PANEL_ALERTS = {
-    "InstanceDown": ("InstanceDown", "critical"), "KafkaConsumerLag": ("KafkaConsumerLagHigh", "critical"),
-    "RedisErrors": ("RedisErrorRate", "critical"), "HighCpuUsage": ("HighCPUUsage", "warning"),
-    "HighMemoryUsage": ("HighMemoryUsage", "warning"), "HighDiskUsage": ("DiskSpaceLow", "warning"),
-    "HighHttp5xxRate": ("HighHttpErrorRate", "warning"), "SlowRequests": ("SlowRequestDuration", "warning"),
-    "ProducerErrors": ("TooManyKafkaErrors", "warning"), "NothingPublished": ("NoMessagePublished", "warning"),
-}
+    """Pending and firing states of all ten alert rules, with their severities."""
+    s = A.with_used_shares(samples(spark, data_dir))
+    rates = stage(A.rule_rates(s), "alert-rates")
+    return A.alert_states(A.raised(s, rates, A.sampled_spans(s)))
 
 
 def alert_firing_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per alert rule, the minutes in which at least one series was firing; 0 where none was."""
-    panel = spark.createDataFrame([(rule, *shown) for rule, shown in PANEL_ALERTS.items()],
-                                  "rule string, alert string, severity string")
-    firing = (alert_rules_all(spark, data_dir).where("state = 'firing'").groupBy(F.col("alert").alias("rule"))
+    rules = spark.createDataFrame([(r.name, r.severity) for r in A.RULES], "alert string, severity string")
+    firing = (alert_rules_all(spark, data_dir).where("state = 'firing'").groupBy("alert")
               .agg(F.count_distinct(floor_to(F.col("eval_time"), 60)).alias("firing_minutes")))
-    return panel.join(firing, "rule", "left").select("alert", "severity", F.coalesce(
+    return rules.join(firing, "alert", "left").select("alert", "severity", F.coalesce(
         "firing_minutes", F.lit(0).cast("long")).alias("firing_minutes"))
 
 
+def run_alert_stream(spark: SparkSession, source: str, root: str, delay: int = 0, files_per_trigger: int | None = None) -> None:
+    """Notify of alerts in the samples that have arrived under ``source`` since the last run; see ``streaming.alerts``."""
+    use_utc(spark)
+    stream = read_file_stream(spark, source, live.SAMPLES, max_files_per_trigger=files_per_trigger)
+    run_available(live.start_alert_stream(stream, root, delay))
+
+
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.alert_episodes(sustained_alert(spark, data_dir))
 
