@@ -28,7 +28,7 @@ from streamward.sources.scoremodel import load_score_model, model_row
 from streamward.plans import vehicles as vehicle_plans
 from streamward.sources import jdbc
 from streamward.sources.tables import read_table, table_path
-from streamward.streaming import live
+from streamward.streaming import live, orphans
 from streamward.streaming.common import publish_stream, read_file_stream, run_available, write_batch
 from streamward.streaming.fraud import (FraudSinks, alert_messages, live_fraud_counts, read_alert_messages,
                                         start_fraud_stream)
@@ -376,6 +376,14 @@ def forward_alerts(spark: SparkSession, data_dir: str, root: str | None = None,
     return read_alert_messages(spark.read.text(f"{root}/alerts"))
 
 
+def run_orphan_stream(spark: SparkSession, predictions: str, archive: str, root: str, files_per_trigger: int | None = None) -> None:
+    """Report predictions that missed the archive, from the files of both streams that came since the last run."""
+    use_utc(spark)
+    streams = (read_file_stream(spark, path, schema, max_files_per_trigger=files_per_trigger)
+               for path, schema in ((predictions, orphans.PREDICTED), (archive, orphans.ARCHIVED)))
+    run_available(orphans.start_orphan_stream(orphans.match_archived(*streams), f"{root}/missing", f"{root}/checkpoint"))
+
+
 def live_fraud_per_minute(spark: SparkSession, data_dir: str, delay: str = "2 minutes"
                           ) -> DataFrame:
     use_utc(spark)
