@@ -152,6 +152,18 @@ def fraud_score(model: ScoreModel, scaled: list[Column] | None = None) -> Column
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-logit))
 
 
+def top_features(model: ScoreModel, n: int = 3) -> Column:
+    """JSON list of the features that raised a score most, largest contribution first.
+
+    A contribution is ``weight * z``, rounded to 9 decimals; equal ones keep the model's order. Features that
+    lowered the score, left it alone or have no valid number are not named.
+    """
+    parts = [F.struct((-F.round(F.lit(spec.weight) * z, 9)).alias("lowers"), F.lit(i).alias("position"), F.lit(spec.name).alias("name"))
+             for i, (spec, z) in enumerate(zip(model.features, scaled_features(model)))]
+    raising = F.array_sort(F.filter(F.array(*parts), lambda p: (p["lowers"] < 0) & ~F.isnan(p["lowers"])))
+    return json_id_list(F.transform(F.slice(raising, 1, n), lambda p: p["name"]))
+
+
 def feature_matrix(decoded: DataFrame, model: ScoreModel) -> DataFrame:
     """partition, offset, features: the 31 scaled features as array<double>."""
     return decoded.select("partition", "offset", F.array(*scaled_features(model)).alias("features"))

@@ -2,8 +2,8 @@
 
 What a relational store would do with constraints, partitions and upserts is
 done here with Spark jobs over Parquet folders: anti joins for foreign keys,
-range-partitioned sorted writes for the analytic copy, and copy-on-write
-snapshots with a ledger of applied batches for idempotent merges.
+range-partitioned sorted writes for the analytic copy, and tables in hashed
+parts with a ledger of applied batches for idempotent merges.
 """
 
 from __future__ import annotations
@@ -11,12 +11,13 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamward.functions.ordering import top_n
 from streamward.functions.timecols import utc_date
 from streamward.schemas import TXN_FIELD_NAMES
+from streamward.session import discard, stage
 
 
 def top_rules(log: DataFrame, k: int = 10) -> DataFrame:
@@ -145,23 +146,25 @@ def check_constraints(raw: DataFrame, pred: DataFrame, log: DataFrame,
 # Idempotent merges into stored tables
 
 
-class _SnapshotStore:
-    """A table kept as copy-on-write snapshots, with a ledger of the merged batches.
+class _PartedStore:
+    """A table kept in parts by the hash of its key; a merge replaces the parts that its batch touches.
 
-    Each merge writes the merged rows to a new folder and then adds one row to the
-    ledger, which makes the snapshot current. A store opened again continues from the
-    ledger: a merge that failed half-way has no row there, so it can be repeated, and a
-    batch that has one changes nothing.
+    Each merge writes the new rows of those parts to a new folder and then adds one row to the
+    ledger, which makes them current. A store opened again continues from the ledger: a merge that
+    failed half-way has no row there, so it can be repeated, and a batch that has one changes nothing.
+    The number of parts is settled by the first merge. Merges of one store run one after another.
     """
 
+    key: str = ""
     schema: str = ""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, parts: int = 64):
         self.spark = spark
         self.folder = folder
+        self.parts = parts
 
     def _ledger(self) -> DataFrame:
-        schema = "version long, snapshot string, batch_id string"
+        schema = "version long, snapshot string, batch_id string, parts int, touched array<int>"
         try:
             return self.spark.read.schema(schema).parquet(f"{self.folder}/ledger")
         except AnalysisException as err:
@@ -169,27 +172,31 @@ class _SnapshotStore:
                 raise
             return self.spark.createDataFrame([], schema)
 
-    def _rows(self, newest: Row | None) -> DataFrame:
-        if newest is None:
+    def _current(self, touched: set[int] | None = None) -> DataFrame:
+        """The stored rows, of all parts or of the ``touched`` ones."""
+        newest = (self._ledger().select("version", "snapshot", F.explode("touched").alias("part"))
+                  .groupBy("part").agg(F.max_by("snapshot", "version").alias("snapshot")).collect())
+        paths = [f"{self.folder}/{r['snapshot']}/part={r['part']}" for r in newest if touched is None or r["part"] in touched]
+        if not paths:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.parquet(f"{self.folder}/{newest['snapshot']}")
-
-    def _newest(self) -> Row | None:
-        return self._ledger().orderBy(F.desc("version")).first()
-
-    def _current(self) -> DataFrame:
-        return self._rows(self._newest())
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def merge(self, batch: DataFrame, batch_id: str) -> bool:
         """Merge one batch; returns False when the batch was already applied."""
-        if not self._ledger().where(F.col("batch_id") == batch_id).isEmpty():
+        ledger = self._ledger()
+        if not ledger.where(F.col("batch_id") == batch_id).isEmpty():
             return False
-        newest = self._newest()
-        version = newest["version"] + 1 if newest else 1
+        version, parts = ledger.agg(F.coalesce(F.max("version"), F.lit(0)) + 1,
+                                    F.coalesce(F.max("parts"), F.lit(self.parts))).first()
         snapshot = f"v{version}-{uuid.uuid4().hex[:12]}"
-        self._combine(self._rows(newest), self._aggregate(batch)).write.parquet(f"{self.folder}/{snapshot}")
-        entry = self.spark.createDataFrame([(version, snapshot, batch_id)], self._ledger().schema)
+        part = F.pmod(F.hash(self.key), F.lit(parts))
+        fresh = stage(self._aggregate(batch), "merge-batch")
+        touched = {r[0] for r in fresh.select(part).distinct().collect()}
+        merged = self._combine(self._current(touched), fresh).withColumn("part", part)
+        merged.hint("rebalance", "part").write.partitionBy("part").parquet(f"{self.folder}/{snapshot}")
+        entry = self.spark.createDataFrame([(version, snapshot, batch_id, parts, sorted(touched))], self._ledger().schema)
         entry.coalesce(1).write.mode("append").parquet(f"{self.folder}/ledger")
+        discard(fresh)
         return True
 
     def _aggregate(self, batch: DataFrame) -> DataFrame:
@@ -199,11 +206,12 @@ class _SnapshotStore:
         raise NotImplementedError
 
 
-class ProfileStore(_SnapshotStore):
+class ProfileStore(_PartedStore):
     """Per-user profiles: counts add up, the latest score wins by (time, partition, offset)."""
 
+    key = "user_id"
     schema = ("user_id string, total_transactions int, fraud_attempts int, "
-              "last: struct<processed_at: timestamp, partition: int, offset: bigint, "
+              "last struct<processed_at: timestamp, partition: int, offset: bigint, "
               "fraud_score: double>")
 
     def _aggregate(self, batch: DataFrame) -> DataFrame:
@@ -231,9 +239,10 @@ class ProfileStore(_SnapshotStore):
             F.col("last.processed_at").alias("updated_at"))
 
 
-class DailyStatsStore(_SnapshotStore):
+class DailyStatsStore(_PartedStore):
     """Per-date statistics kept as sums so touched dates merge exactly."""
 
+    key = "stat_date"
     schema = ("stat_date date, total bigint, frauds bigint, score_sum double, "
               "max_fraud_score double, created_at timestamp")
 

@@ -120,6 +120,14 @@ def score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions(spark, data_dir)
 
 
+def explain_scores(spark: SparkSession, data_dir: str, model_version: str = "v1") -> DataFrame:
+    """Every score with the three features that raised it most."""
+    use_utc(spark)
+    m = model(spark, data_dir, model_version)
+    return T.decode_transactions(messages(spark, data_dir)).select(
+        "partition", "offset", T.fraud_score(m).alias("fraud_score"), T.top_features(m).alias("top_features"))
+
+
 def rule_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return T.rule_log(scored(spark, data_dir))
 

@@ -53,3 +53,16 @@ def test_reopened_table_continues_after_a_failed_merge(spark, tmp_path):
     assert again.read().agg({"total_transactions": "sum"}).first()[0] == 20
     assert not again.merge(batch, "a") and again.merge(batch, "b")
     assert U.ProfileStore(spark, folder).read().agg({"total_transactions": "sum"}).first()[0] == 40
+
+
+def test_a_batch_of_one_user_replaces_one_part(spark, tmp_path):
+    many = spark.createDataFrame(_rows(0, 60, lambda i: f"u{i}"), SCHEMA)
+    one = spark.createDataFrame(_rows(60, 5, lambda i: "u7"), SCHEMA)
+    folder = tmp_path / "p"
+    U.ProfileStore(spark, str(folder), parts=8).merge(many, "a")
+    # The number of parts stays as it was when the table was made.
+    again = U.ProfileStore(spark, str(folder), parts=3)
+    again.merge(one, "b")
+    assert len(list(folder.glob("v1-*/part=*"))) == 8 and len(list(folder.glob("v2-*/part=*"))) == 1
+    assert sorted(again.read().collect()) == sorted(FR.user_profiles(many.unionByName(one)).collect())
+    assert again.merge(one.limit(0), "nothing") and again.read().count() == 60

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from conftest import messages_frame
 from streamward.operators import transactions as T
 from streamward.sources import rules as R
-from streamward.sources.scoremodel import load_score_model
+from streamward.sources.scoremodel import FeatureSpec, ScoreModel, load_score_model
 from streamward.sources.tables import read_table
 
 # A made-up rule file covering chains, signs, strings and unsupported forms.
@@ -174,3 +174,15 @@ def test_external_predictor_matches_native_score(spark, sf001):
     both = T.score_with_predictor(decoded.withColumn("native", T.fraud_score(model)), model, make)
     worst = both.agg(F.max(F.abs(F.col("native") - F.col("fraud_score")))).first()[0]
     assert worst < 1e-5
+
+
+def test_top_features_by_contribution_then_model_order(spark):
+    # income has no value and sits at its center; velocity_6h and velocity_24h raise the score equally.
+    names = [("income", 9.0), ("velocity_24h", 1.0), ("velocity_6h", 1.0), ("month", -1.0), ("velocity_4w", 2.0),
+             ("customer_age", -5.0), ("zip_count_4w", 0.5)]
+    model = ScoreModel("m", 0.0, tuple(FeatureSpec(n, "numeric", 0.0, 1.0, w) for n, w in names))
+    schema = ", ".join(f"{n} double" for n, _ in names)
+    rows = spark.createDataFrame([(None, 2.0, 2.0, 1.0, 3.0, 1.0, 1.0), (None, 0.0, -1.0, 1.0, 1e-12, 1.0, float("nan")),
+                                  (None, 0.0, 0.0, -4.0, None, 0.0, 1.0)], schema)
+    got = [r[0] for r in rows.coalesce(1).select(T.top_features(model)).collect()]
+    assert got == ['["velocity_4w", "velocity_24h", "velocity_6h"]', "[]", '["month", "zip_count_4w"]']
