@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from streamward.operators import vehicles as V
 from streamward.operators.transactions import drop_replays
+from streamward.session import discard, stage
 from streamward.streaming.common import write_batch
 from streamward.streaming.delivered import drop_delivered, remember_delivered
 
@@ -26,7 +27,7 @@ def start_vehicle_stream(messages: DataFrame, root: str,
         if batch.isEmpty():
             return
         fresh = drop_delivered(drop_replays(batch), f"{root}/delivered", batch_id)
-        parsed = V.parse_frames(fresh).persist()
+        parsed = stage(V.parse_frames(fresh).drop("_j"), "parsed-frames")
         try:
             accepted = parsed.where("_ok").select(
                 "partition", "offset", "msg_ts", "camera_id", "timestamp", "video_name", "frame_id",
@@ -40,7 +41,7 @@ def start_vehicle_stream(messages: DataFrame, root: str,
             writer(spark.createDataFrame([(obs.get["rows"],)], "rows bigint"), f"{root}/progress", batch_id)
             remember_delivered(parsed, f"{root}/delivered", batch_id)
         finally:
-            parsed.unpersist()
+            discard(parsed)
 
     query = messages.writeStream.foreachBatch(handle).option("checkpointLocation", f"{root}/checkpoint")
     if available_now:
