@@ -9,7 +9,7 @@ each. A hash is a remainder by ``SLOTS``, so a language has at most that many en
 large the corpus; sequences that share a hash share the larger probability. That bound lets the models go to every task.
 
 A text gets the language whose model needs the fewest bits per letter. How many bits texts of a language
-usually need is measured on up to ``CALIBRATION_ROWS`` labelled texts; a text that needs many more
+usually need is measured on all labelled texts; a text that needs many more
 is marked as not accepted, since it is probably in a language without a model.
 
 Null texts and texts without letters have language ``und`` and score 0, as all texts have when nothing was
@@ -28,14 +28,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamward.session import stage
+from streamward.session import discard, stage
 
 WORD = re.compile(r"[^\W\d_]+")
 #: Letters per sequence, each packed into 16 bits, and what smoothing takes from each count.
 ORDER, LETTER_BITS, DISCOUNT = 4, 16, 0.75
 #: A prime; entries that one language can have at most for each length.
 SLOTS = 4_194_301
-CALIBRATION_ROWS = 2_000
+#: How much a lead over other languages may count; calibration chooses.
+SHARPNESS = 0.1, 0.2, 0.5, 1.0, 2.0, 5.0
 #: Share of the texts of a language that its limit accepts.
 ACCEPTED = 0.999
 UNKNOWN = "und"
@@ -169,19 +170,27 @@ class LanguageModels:
         surplus = (needs[rows, best] - self.usual[best]) * weight
         return best, 1 / np.exp(-lead).sum(axis=1), surplus <= self.limit[best]
 
-    def calibrate(self, needs: np.ndarray, letters: np.ndarray, language: np.ndarray) -> None:
-        """Set limits, and how much a lead counts, from texts of known languages."""
-        weight = np.sqrt(letters)
-        for k in {*language.tolist()}:
-            own = language == k
-            self.usual[k] = needs[own, k].mean()
-            self.limit[k] = np.quantile((needs[own, k] - self.usual[k]) * weight[own], ACCEPTED)
-
-        def loss(sharpness: float) -> float:
-            lead = (needs - needs[np.arange(len(needs)), language][:, None]) * weight[:, None] * sharpness
-            return np.logaddexp.reduce(-lead, axis=1).sum()
-
-        self.sharpness = min((0.1, 0.2, 0.5, 1.0, 2.0, 5.0), key=loss)
+    def losses(self, needs: np.ndarray, letters: np.ndarray, language: np.ndarray) -> np.ndarray:
+        """How badly each ``SHARPNESS`` fits each text of a known language."""
+        lead = (needs - needs[np.arange(len(needs)), language][:, None]) * np.sqrt(letters)[:, None]
+        return np.stack([np.logaddexp.reduce(-lead * s, axis=1) for s in SHARPNESS], axis=1)
+
+
+def calibrate(models: LanguageModels, known: DataFrame) -> None:
+    """Set limits, and how much a lead counts, from all texts of known languages; a few numbers a language are collected."""
+    texts = stage(known.select("lang", _measured(models, F.col("text"), F.col("lang")).alias("m"))
+                  .select("lang", "m.*").where("letters > 0"), "calibration")
+    sums = texts.groupBy("lang").agg(F.avg("need").alias("usual"), *(F.sum(F.col("losses")[i]) for i in range(len(SHARPNESS))))
+    found = sums.collect()
+    if found:
+        usual = F.create_map(*(F.lit(x) for row in found for x in row[:2]))
+        surplus = (F.col("need") - usual[F.col("lang")]) * F.sqrt("letters")
+        limits = dict(texts.groupBy("lang").agg(F.percentile_approx(surplus, ACCEPTED, 100_000)).collect())
+        for row in found:
+            k = models.languages.index(row["lang"])
+            models.usual[k], models.limit[k] = row["usual"], limits[row["lang"]]
+        models.sharpness = SHARPNESS[int(np.sum([row[2:] for row in found], axis=0).argmin())]
+    discard(texts)
 
 
 def fit(labelled: DataFrame) -> LanguageModels:
@@ -190,12 +199,7 @@ def fit(labelled: DataFrame) -> LanguageModels:
     counts = stage(known.mapInArrow(_count, "lang string, sequence long, n long")
                    .groupBy("lang", "sequence").agg(F.sum("n").alias("n")), "letters")
     models = LanguageModels(smoothed(counts).toArrow())
-    some = (stage(known.orderBy(F.xxhash64("text"), "lang").limit(CALIBRATION_ROWS), "calibration")
-            .select("lang", _needs(models, F.col("text")).alias("n")).select("lang", "n.*").where("letters > 0").toArrow())
-    if len(some):
-        number = {name: k for k, name in enumerate(models.languages)}
-        models.calibrate(np.array(some["needs"].to_pylist()), some["letters"].to_numpy(),
-                         np.array([number[name] for name in some["lang"].to_pylist()]))
+    calibrate(models, known)
     return models
 
 
@@ -211,16 +215,26 @@ def _in_slices(models: LanguageModels, texts: pa.Array) -> Iterator[tuple[np.nda
         yield models.needs(held)
 
 
-def _needs(models: LanguageModels, text: Column) -> Column:
-    @F.arrow_udf("needs array<double>, letters double")
-    def measured(texts: pa.Array) -> pa.Array:
-        found = [*_in_slices(models, texts)]
-        rows = [row for needs, _ in found for row in needs.tolist()]
-        letters = np.concatenate([n for _, n in found] or [np.empty(0)])
-        return pa.StructArray.from_arrays([pa.array(rows, pa.list_(pa.float64())), pa.array(letters, pa.float64())],
-                                          names=["needs", "letters"])
-
-    return measured(text)
+def _measured(models: LanguageModels, text: Column, lang: Column) -> Column:
+    """A struct for a text of a known language: need (bits per letter in it), letters, and losses."""
+    number = {name: k for k, name in enumerate(models.languages)}
+
+    @F.arrow_udf("need double, letters double, losses array<double>")
+    def measured(texts: pa.Array, langs: pa.Array) -> pa.Array:
+        # A language whose texts have no letters has no model; those texts are passed over.
+        own, at, out = np.array([number.get(name, 0) for name in langs.to_pylist()], dtype=int), 0, [[], [], []]
+        for needs, letters in _in_slices(models, texts) if number else ():
+            language = own[at:at + len(needs)]
+            at += len(needs)
+            out[0] += needs[np.arange(len(needs)), language].tolist()
+            out[1] += letters.tolist()
+            out[2] += models.losses(needs, letters, language).tolist()
+        if not number:
+            out = [[0.0] * len(texts), [0.0] * len(texts), [None] * len(texts)]
+        return pa.StructArray.from_arrays([pa.array(out[0], pa.float64()), pa.array(out[1], pa.float64()),
+                                           pa.array(out[2], pa.list_(pa.float64()))], names=["need", "letters", "losses"])
+
+    return measured(text, lang)
 
 
 def language(models: LanguageModels, text: Column) -> Column:

@@ -74,3 +74,12 @@ def test_other_languages_are_not_accepted(spark, sf001):
     told = docs.where("length(text) > 300").select("lang", language_id.language(models, docs["text"]).alias("t")).collect()
     foreign, own = ([r.t.accepted for r in told if (r.lang == "de") == is_foreign] for is_foreign in (True, False))
     assert np.mean(foreign) < 0.1 and np.mean(own) > 0.95
+
+
+def test_all_texts_calibrate(spark):
+    texts = [(f"{t} {'the cat ' * (i % 7)}{chr(97 + i % 26) * (i % 11)}", lang) for i in range(500) for lang, t in TEXTS]
+    models = language_id.fit(spark.createDataFrame(texts, "text string, lang string"))
+    needs, _ = models.needs([t for t, _ in texts])
+    for k, name in enumerate(models.languages):
+        own = [lang == name for _, lang in texts]
+        assert models.usual[k] == pytest.approx(needs[own, k].mean(), rel=1e-9)
