@@ -58,6 +58,12 @@ def explode_aspects(df: DataFrame, text_col: str = "review",
               .withColumn("aspect", F.explode(F.array(*[F.lit(a) for a in names]))))
 
 
+def keyword_verdicts(reviews: DataFrame, model_id: str = KEYWORD_MODEL_ID) -> DataFrame:
+    """(review_no, sentiment, model_id) of each non-blank review: the verdict that all its aspects get."""
+    return reviews.where(non_blank(F.col("review"))).select(
+        "review_no", keyword_sentiment(F.col("review"))["sentiment"].alias("sentiment"), F.lit(model_id).alias("model_id"))
+
+
 def keyword_results(reviews: DataFrame, model_id: str = KEYWORD_MODEL_ID,
                     processed_at: Column | None = None) -> DataFrame:
     """Result rows of the keyword labeller: review_no, review, aspect, sentiment,
@@ -81,14 +87,14 @@ def label_of(value: Column) -> Column:
              .otherwise(F.lit("neutral")))
 
 
-def training_labels(wide: DataFrame) -> DataFrame:
-    """Wide labelled reviews to (review_no, review, aspect, label); absent columns are neutral."""
+def training_labels(wide: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Wide labelled reviews to (review_no, review, aspect, label) and ``keep``; absent columns are neutral."""
     have = set(wide.columns)
     entries = [F.struct(F.lit(aspect).alias("aspect"),
                         (F.col(col) if col in have else F.lit(None).cast("int")).alias("v"))
                for aspect, col in ASPECTS]
-    long = wide.select("review_no", "review", F.inline(F.array(*entries)))
-    return long.select("review_no", "review", "aspect", label_of(F.col("v")).alias("label"))
+    long = wide.select("review_no", "review", *keep, F.inline(F.array(*entries)))
+    return long.select("review_no", "review", "aspect", label_of(F.col("v")).alias("label"), *keep)
 
 
 def sentiment_summary(results: DataFrame) -> DataFrame:

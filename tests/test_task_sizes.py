@@ -36,3 +36,10 @@ def test_a_small_micro_batch_takes_few_tasks(spark, sf0001, tmp_path, most_tasks
         spark.conf.set("spark.sql.shuffle.partitions", usual)
     assert counts["rows"] == fraud.decode_transactions(spark, sf0001).count()
     assert most_tasks() < 150
+
+
+def test_verdicts_and_labels_meet_before_aspects_become_rows(spark, sf0001):
+    plan = reviews.evaluate_classifier(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    join = next(i for i, line in enumerate(plan) if "Join Inner" in line and "review_no" in line)
+    _, last = [i for i, line in enumerate(plan) if i > join and "Relation" in line][:2]
+    assert not any("Generate" in line for line in plan[join:last])
