@@ -22,6 +22,8 @@ from streamward.operators.reviews import keyword_sentiment, non_blank
 
 # Fixed class order of the model's label index.
 CLASS_ORDER = ["negative", "neutral", "positive"]
+#: Parts of the training rows for each core.
+TASKS_PER_CORE = 2
 CANDIDATE_PATTERN = r"^aspect_[0-9]{8}_[0-9]{6}$"
 
 
@@ -42,16 +44,23 @@ def model_tokens(review: Column, aspect: Column) -> Column:
     and crossed with the aspect.
     """
     words = F.regexp_extract_all(F.lower(review), F.lit(r"(?U)\w+|[^\w\s]"), 0)
-    pairs = F.zip_with(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))),
-                       F.slice(words, 2, F.greatest(F.size(words), F.lit(1))),
-                       lambda a, b: F.concat(a, F.lit(" "), b))
-    grams = F.concat(words, pairs)
-    crossed = F.transform(grams, lambda t: F.concat(aspect, F.lit("|"), t))
+
+    def with_pairs(words: Column) -> Column:
+        pairs = F.zip_with(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))),
+                           F.slice(words, 2, F.greatest(F.size(words), F.lit(1))),
+                           lambda a, b: F.concat(a, F.lit(" "), b))
+        return F.concat(words, pairs)
+
+    def with_crossed(grams: Column) -> Column:
+        return F.concat(F.transform(grams, lambda t: F.concat(aspect, F.lit("|"), t)), grams)
+
+    # Each step runs on an array of one, so that a text is searched for words once, not at each mention of them.
+    tokens = F.transform(F.transform(F.array(words), with_pairs), with_crossed)[0]
     verdict = keyword_sentiment(review)["sentiment"]
     hints = F.array(F.concat(F.lit("aspect|"), aspect),
                     F.concat(F.lit("kw|"), verdict),
                     F.concat(F.lit("kw|"), aspect, F.lit("|"), verdict))
-    return F.concat(crossed, grams, hints)
+    return F.concat(tokens, hints)
 
 
 def training_frame(rows: DataFrame) -> DataFrame:
@@ -74,8 +83,10 @@ def class_weights(rows: DataFrame, power: float = 0.5) -> dict[str, float]:
 def fit_sentiment(rows: DataFrame, num_features: int = 1 << 16, reg: float = 0.01,
                   max_iter: int = 100, balance: float = 0.5) -> PipelineModel:
     """Fit a three-class model on (review, aspect, label) rows with a non-blank review."""
-    frame = training_frame(rows)
-    weights = class_weights(frame, balance)
+    # Every iteration reads all rows, which few files would leave to few tasks.
+    frame = training_frame(rows.select("review", "aspect", "label").repartition(
+        TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism))
+    weights = class_weights(training_frame(rows), balance)
     wmap = F.create_map(*[x for k, v in weights.items() for x in (F.lit(k), F.lit(v))])
     frame = frame.withColumn("_w", F.coalesce(wmap[F.col("label")], F.lit(1.0)))
     indexer = StringIndexerModel.from_labels(CLASS_ORDER, inputCol="label", outputCol="y",

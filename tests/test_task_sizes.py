@@ -38,6 +38,14 @@ def test_a_small_micro_batch_takes_few_tasks(spark, sf0001, tmp_path, most_tasks
     assert most_tasks() < 150
 
 
+def test_training_rows_of_one_file_are_dealt_out(spark, most_tasks):
+    rows = spark.range(60).coalesce(1).select(
+        F.when(F.col("id") % 2 == 0, "đẹp tuyệt").otherwise("tệ chậm").alias("review"), F.lit("Price").alias("aspect"),
+        F.when(F.col("id") % 2 == 0, "positive").otherwise("negative").alias("label"))
+    SM.fit_sentiment(rows, num_features=64, max_iter=2)
+    assert most_tasks() >= 2
+
+
 def test_verdicts_and_labels_meet_before_aspects_become_rows(spark, sf0001):
     plan = reviews.evaluate_classifier(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString().splitlines()
     join = next(i for i, line in enumerate(plan) if "Join Inner" in line and "review_no" in line)
