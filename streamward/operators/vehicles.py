@@ -8,11 +8,13 @@ image bytes are dropped right after it.
 
 from __future__ import annotations
 
+import os
 import sys
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -195,10 +197,33 @@ def per_second(counts: DataFrame) -> Column:
     return floor_to(F.col("frame_time"), 1)
 
 
+def read_frames(folders: DataFrame) -> DataFrame:
+    """(path, modificationTime, content) of the .jpg files in each ``folder``, which all executors must reach.
+
+    Tasks list the folders and read the files, so that no list of all files has to exist in one place.
+    """
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for folder in (f for batch in batches for f in batch["folder"].to_pylist()):
+            for name in os.listdir(folder):
+                if name.endswith(".jpg"):
+                    path = os.path.join(folder, name)
+                    with open(path, "rb") as file:
+                        content = file.read()
+                    changed = os.stat(path).st_mtime_ns // 1_000_000 * 1000
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([path]), pa.array([changed], pa.timestamp("us", "UTC")), pa.array([content])],
+                        names=["path", "modificationTime", "content"])
+
+    # Folder names are short, but what they stand for is not: they are dealt out by number.
+    tasks = int(folders.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return folders.select("folder").distinct().repartition(tasks).mapInArrow(
+        read, "path string, modificationTime timestamp, content binary")
+
+
 def frames_to_messages(images: DataFrame, fps: float = 5.0) -> DataFrame:
     """Stored frame images to frame messages.
 
-    ``images`` is a ``binaryFile`` read of ``<camera>/<video>/<frame file>``.
+    ``images`` is a ``binaryFile`` read of ``<camera>/<video>/<frame file>``, or what ``read_frames`` gives.
     The camera and video come from the folders; frames are numbered 0, 1, 2... in
     file-name order within their video, and timed from the video's first file's
     modification time at ``fps`` frames per second. The body is base64 without

@@ -51,3 +51,17 @@ def test_verdicts_and_labels_meet_before_aspects_become_rows(spark, sf0001):
     join = next(i for i, line in enumerate(plan) if "Join Inner" in line and "review_no" in line)
     _, last = [i for i, line in enumerate(plan) if i > join and "Relation" in line][:2]
     assert not any("Generate" in line for line in plan[join:last])
+
+
+def test_frames_are_read_like_files(spark, tmp_path):
+    for video in ("a.mp4", "b.mp4"):
+        (tmp_path / "CAM_1" / video).mkdir(parents=True)
+        for k in range(3):
+            # Made-up image bytes.
+            (tmp_path / "CAM_1" / video / f"frame_{k:06d}.jpg").write_bytes(b"\xff\xd8" + video.encode() + bytes([k]))
+        (tmp_path / "CAM_1" / video / "notes.txt").write_text("no frame")
+    folders = spark.createDataFrame([(f"{tmp_path}/CAM_1/{video}",) for video in ("a.mp4", "b.mp4", "b.mp4")], "folder string")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.jpg").load(str(tmp_path))
+    got, want = ({(r.camera_id, r.video_name, r.frame_id, r.timestamp, json.loads(r.value)["frame_data"])
+                  for r in V.frames_to_messages(images).collect()} for images in (V.read_frames(folders), files))
+    assert len(got) == 6 and got == want
