@@ -180,16 +180,19 @@ def calibrate(models: LanguageModels, known: DataFrame) -> None:
     """Set limits, and how much a lead counts, from all texts of known languages; a few numbers a language are collected."""
     texts = stage(known.select("lang", _measured(models, F.col("text"), F.col("lang")).alias("m"))
                   .select("lang", "m.*").where("letters > 0"), "calibration")
-    sums = texts.groupBy("lang").agg(F.avg("need").alias("usual"), *(F.sum(F.col("losses")[i]) for i in range(len(SHARPNESS))))
+    sums = texts.groupBy("lang").agg(F.avg("need").alias("usual"), F.count("*").alias("n"), *(F.sum(F.col("losses")[i]) for i in range(len(SHARPNESS))))
     found = sums.collect()
     if found:
-        usual = F.create_map(*(F.lit(x) for row in found for x in row[:2]))
-        surplus = (F.col("need") - usual[F.col("lang")]) * F.sqrt("letters")
-        limits = dict(texts.groupBy("lang").agg(F.percentile_approx(surplus, ACCEPTED, 100_000)).collect())
-        for row in found:
+        # The limit lies between the two texts that are next to the accepted share.
+        places = [(row["n"] - 1) * ACCEPTED for row in found]
+        near = texts.agg(*(F.percentile_approx(
+            F.when(F.col("lang") == row["lang"], (F.col("need") - row["usual"]) * F.sqrt("letters")),
+            [(int(at) + 0.5) / row["n"], min(int(at) + 1.5, row["n"] - 0.5) / row["n"]], 100_000)
+            for row, at in zip(found, places))).first()
+        for row, at, (low, high) in zip(found, places, near):
             k = models.languages.index(row["lang"])
-            models.usual[k], models.limit[k] = row["usual"], limits[row["lang"]]
-        models.sharpness = SHARPNESS[int(np.sum([row[2:] for row in found], axis=0).argmin())]
+            models.usual[k], models.limit[k] = row["usual"], low + (high - low) * (at - int(at))
+        models.sharpness = SHARPNESS[int(np.sum([row[3:] for row in found], axis=0).argmin())]
     discard(texts)
 
 

@@ -79,7 +79,9 @@ def test_other_languages_are_not_accepted(spark, sf001):
 def test_all_texts_calibrate(spark):
     texts = [(f"{t} {'the cat ' * (i % 7)}{chr(97 + i % 26) * (i % 11)}", lang) for i in range(500) for lang, t in TEXTS]
     models = language_id.fit(spark.createDataFrame(texts, "text string, lang string"))
-    needs, _ = models.needs([t for t, _ in texts])
+    needs, letters = models.needs([t for t, _ in texts])
     for k, name in enumerate(models.languages):
         own = [lang == name for _, lang in texts]
         assert models.usual[k] == pytest.approx(needs[own, k].mean(), rel=1e-9)
+        surplus = (needs[own, k] - models.usual[k]) * np.sqrt(letters[own])
+        assert models.limit[k] == pytest.approx(np.quantile(surplus, language_id.ACCEPTED), rel=1e-9)
