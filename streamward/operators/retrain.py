@@ -39,7 +39,7 @@ def retrain_cycle(spark: SparkSession, wide: DataFrame, registry: DataFrame, met
     now = now or _dt.datetime.now(_dt.timezone.utc).replace(microsecond=0)
     model_id = SM.candidate_id(now)
 
-    rows = RV.training_labels(wide)
+    rows = RV.training_labels(SM.with_words(SM.dealt_out(wide)), keep=(SM.WORDS,))
     write_csv(rows.select("review", "aspect", "label"), f"{folder}/training_rows")
     usable = rows.where(RV.non_blank(F.col("review")))
     test_side = SM.held_out(F.col("review"))

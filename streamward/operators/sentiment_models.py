@@ -24,6 +24,10 @@ from streamward.operators.reviews import keyword_sentiment, non_blank
 CLASS_ORDER = ["negative", "neutral", "positive"]
 #: Parts of the training rows for each core.
 TASKS_PER_CORE = 2
+#: Training rows are added up in blocks of this size; each block costs a pass over all coefficients.
+BLOCK_MB = 16.0
+#: The column that holds ``review_words``.
+WORDS = "review_words"
 CANDIDATE_PATTERN = r"^aspect_[0-9]{8}_[0-9]{6}$"
 
 
@@ -36,12 +40,16 @@ def held_out(review: Column, folds: int = 5, fold: int = 0) -> Column:
     return F.pmod(F.xxhash64(review), F.lit(folds)) == F.lit(fold)
 
 
-def model_tokens(review: Column, aspect: Column) -> Column:
-    """Tokens crossed with the aspect, plus plain tokens and word pairs.
+def dealt_out(rows: DataFrame) -> DataFrame:
+    """``rows`` in parts for all cores: few files would leave the work to few tasks."""
+    return rows.repartition(TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism)
 
-    Tokens are Unicode words or single symbols (emoji, punctuation) of the
-    lower-cased text. The keyword labeller's verdict is added as a hint, alone
-    and crossed with the aspect.
+
+def review_words(review: Column) -> Column:
+    """struct<grams, verdict>: what the model takes from a text, whatever the aspect.
+
+    Grams are the Unicode words and single symbols (emoji, punctuation) of the
+    lower-cased text, and their pairs; the verdict is the keyword labeller's.
     """
     words = F.regexp_extract_all(F.lower(review), F.lit(r"(?U)\w+|[^\w\s]"), 0)
 
@@ -51,21 +59,33 @@ def model_tokens(review: Column, aspect: Column) -> Column:
                            lambda a, b: F.concat(a, F.lit(" "), b))
         return F.concat(words, pairs)
 
-    def with_crossed(grams: Column) -> Column:
-        return F.concat(F.transform(grams, lambda t: F.concat(aspect, F.lit("|"), t)), grams)
+    # Runs on an array of one, so that a text is searched for words once, not at each mention of them.
+    grams = F.transform(F.array(words), with_pairs)[0]
+    return F.struct(grams.alias("grams"), keyword_sentiment(review)["sentiment"].alias("verdict"))
+
+
+def with_words(reviews: DataFrame) -> DataFrame:
+    """``reviews`` with their words. Before aspects become rows, this searches each text once for all of them."""
+    return reviews.withColumn(WORDS, review_words(F.col("review")))
+
 
-    # Each step runs on an array of one, so that a text is searched for words once, not at each mention of them.
-    tokens = F.transform(F.transform(F.array(words), with_pairs), with_crossed)[0]
-    verdict = keyword_sentiment(review)["sentiment"]
+def model_tokens(words: Column, aspect: Column) -> Column:
+    """Grams crossed with the aspect, plain grams, and the verdict as a hint, alone and crossed with the aspect."""
+    grams, verdict = words["grams"], words["verdict"]
     hints = F.array(F.concat(F.lit("aspect|"), aspect),
                     F.concat(F.lit("kw|"), verdict),
                     F.concat(F.lit("kw|"), aspect, F.lit("|"), verdict))
-    return F.concat(tokens, hints)
+    return F.concat(F.transform(grams, lambda t: F.concat(aspect, F.lit("|"), t)), grams, hints)
+
+
+def with_tokens(rows: DataFrame) -> DataFrame:
+    """(review, aspect) rows with the model's tokens in place of the words, which are found here if they are missing."""
+    found = rows if WORDS in rows.columns else with_words(rows)
+    return found.withColumn("tokens", model_tokens(F.col(WORDS), F.col("aspect"))).drop(WORDS)
 
 
 def training_frame(rows: DataFrame) -> DataFrame:
-    return rows.where(non_blank(F.col("review"))).withColumn(
-        "tokens", model_tokens(F.col("review"), F.col("aspect")))
+    return with_tokens(rows.where(non_blank(F.col("review"))))
 
 
 def class_weights(rows: DataFrame, power: float = 0.5) -> dict[str, float]:
@@ -82,10 +102,12 @@ def class_weights(rows: DataFrame, power: float = 0.5) -> dict[str, float]:
 
 def fit_sentiment(rows: DataFrame, num_features: int = 1 << 16, reg: float = 0.01,
                   max_iter: int = 100, balance: float = 0.5) -> PipelineModel:
-    """Fit a three-class model on (review, aspect, label) rows with a non-blank review."""
-    # Every iteration reads all rows, which few files would leave to few tasks.
-    frame = training_frame(rows.select("review", "aspect", "label").repartition(
-        TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism))
+    """Fit a three-class model on (review, aspect, label) rows with a non-blank review.
+
+    Every iteration reads all rows. Rows that come with their words stay in the parts they are in; others are dealt out.
+    """
+    needed = rows.select("review", "aspect", "label", *[c for c in rows.columns if c == WORDS])
+    frame = training_frame(needed if WORDS in rows.columns else dealt_out(needed))
     weights = class_weights(training_frame(rows), balance)
     wmap = F.create_map(*[x for k, v in weights.items() for x in (F.lit(k), F.lit(v))])
     frame = frame.withColumn("_w", F.coalesce(wmap[F.col("label")], F.lit(1.0)))
@@ -93,7 +115,7 @@ def fit_sentiment(rows: DataFrame, num_features: int = 1 << 16, reg: float = 0.0
                                              handleInvalid="error")
     tf = HashingTF(inputCol="tokens", outputCol="features", numFeatures=num_features)
     lr = LogisticRegression(featuresCol="features", labelCol="y", weightCol="_w",
-                            family="multinomial", regParam=reg, maxIter=max_iter)
+                            family="multinomial", regParam=reg, maxIter=max_iter, maxBlockSizeInMB=BLOCK_MB)
     back = IndexToString(inputCol="prediction", outputCol="predicted", labels=CLASS_ORDER)
     return Pipeline(stages=[indexer, tf, lr, back]).fit(frame)
 
@@ -103,9 +125,7 @@ def apply_sentiment(model: PipelineModel, rows: DataFrame) -> DataFrame:
     keep_label = "label" in rows.columns
     src = rows.withColumnRenamed("label", "_true_label") if keep_label else rows
     # The label indexer stage needs a label column; any class name serves at inference.
-    scored = model.transform(src.withColumn("tokens", model_tokens(F.col("review"),
-                                                                   F.col("aspect")))
-                             .withColumn("label", F.lit(CLASS_ORDER[0])))
+    scored = model.transform(with_tokens(src).withColumn("label", F.lit(CLASS_ORDER[0])))
     probs = vector_to_array(F.col("probability"))
     out = scored.withColumn("sentiment", F.col("predicted")).withColumn(
         "confidence", F.array_max(probs))

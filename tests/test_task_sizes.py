@@ -53,6 +53,21 @@ def test_verdicts_and_labels_meet_before_aspects_become_rows(spark, sf0001):
     assert not any("Generate" in line for line in plan[join:last])
 
 
+def searched_once(df) -> bool:
+    """Whether texts are searched for words and keywords only before their aspects become rows."""
+    plan = df._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    aspects = next(i for i, line in enumerate(plan) if "Generate" in line)
+    found = [i for i, line in enumerate(plan) if "regexp_extract_all" in line or "tuyệt" in line]
+    return bool(found) and min(found) > aspects
+
+
+def test_training_searches_a_text_once_for_all_aspects(spark, tmp_path):
+    spark.createDataFrame([(1, "đẹp tuyệt", 1), (2, "tệ chậm", -1)], "review_no long, review string, price int") \
+        .write.parquet(f"{tmp_path}/labelled_reviews.parquet")
+    for rows in reviews.split_rows(spark, str(tmp_path)):
+        assert searched_once(SM.training_frame(rows))
+
+
 def test_frames_are_read_like_files(spark, tmp_path):
     for video in ("a.mp4", "b.mp4"):
         (tmp_path / "CAM_1" / video).mkdir(parents=True)
