@@ -99,6 +99,6 @@ class ActiveModel:
         if active["model_id"] != self.model_id:
             self.model = PipelineModel.load(active["path"])
             self.model_id = active["model_id"]
-        labelled = SM.apply_sentiment(self.model, RV.explode_aspects(reviews, aspects=ASPECT_NAMES))
+        labelled = SM.apply_sentiment(self.model, RV.explode_aspects(SM.with_words(reviews), aspects=ASPECT_NAMES))
         return labelled.select(*reviews.columns, "aspect", "sentiment", F.col("confidence").cast("double").alias("confidence"),
                                F.lit(self.model_id).alias("model_id"), F.current_timestamp().alias("processed_at"))

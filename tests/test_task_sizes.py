@@ -68,6 +68,15 @@ def test_training_searches_a_text_once_for_all_aspects(spark, tmp_path):
         assert searched_once(SM.training_frame(rows))
 
 
+def test_scoring_searches_a_text_once_for_all_aspects(spark, tmp_path):
+    rows = spark.createDataFrame([("đẹp tuyệt", "Price", "positive"), ("tệ chậm", "Price", "negative")], "review string, aspect string, label string")
+    SM.fit_sentiment(rows, num_features=64, max_iter=2).write().save(f"{tmp_path}/model")
+    registry = spark.sql("SELECT 'm' AS model_id, timestamp'2026-03-01' AS created_at, true AS is_active").withColumn("path", F.lit(f"{tmp_path}/model"))
+    lines = spark.createDataFrame([(1, "đẹp tuyệt"), (2, " ")], "review_no long, review string")
+    labelled = reviews.score_with_active_model(lines, registry)
+    assert searched_once(labelled) and labelled.count() == 8
+
+
 def test_frames_are_read_like_files(spark, tmp_path):
     for video in ("a.mp4", "b.mp4"):
         (tmp_path / "CAM_1" / video).mkdir(parents=True)
